@@ -2,18 +2,264 @@
 
 These are the entry points a scheduler calls.  Each reads the account tables
 from ``tables_dir`` (``<tables_dir>/<name>.parquet``) and composes library
-operators; reports over processed customers share one written processed
-table per application.
+operators.  Reports over processed customers share one written processed
+table per application (see ``churnscope.plans.etl.processed_table``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import reports
+from churnscope.operators import accounts as acct
+from churnscope.operators import aggregates, cohorts, history, quality, reports
 from churnscope.plans.etl import processed_table
+from churnscope.sources import tables
+
+
+def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.base_accounts(tables.accounts(spark, tables_dir))
+
+
+# Per-account rules over the base snapshot.
+
+def frustration_score_job(spark, tables_dir):
+    """Frustration score per account."""
+    return acct.frustration_scores(_base(spark, tables_dir))
+
+
+def churn_risk_label_job(spark, tables_dir):
+    """Rule-based churn risk label per account."""
+    return acct.churn_risk_labels(_base(spark, tables_dir))
+
+
+def derived_features_job(spark, tables_dir):
+    """Revenue per tenure month, tickets per month and engagement ratio per account."""
+    return acct.derived_features(_base(spark, tables_dir))
+
+
+def high_value_flag_job(spark, tables_dir):
+    """Accounts strictly above the exact 80th percentile of revenue."""
+    return acct.high_value_flags(_base(spark, tables_dir))
+
+
+def approx_high_value_flag_job(spark, tables_dir):
+    """High-revenue flag against an approximate 80th percentile."""
+    return acct.approx_high_value_flags(_base(spark, tables_dir))
+
+
+def initial_status_job(spark, tables_dir):
+    """Healthy / Frustrated / At Risk from the score alone."""
+    return acct.initial_statuses(_base(spark, tables_dir))
+
+
+def primary_issues_job(spark, tables_dir):
+    """Main problems per account against table-wide support percentiles."""
+    return acct.primary_issues(_base(spark, tables_dir))
+
+
+def action_plan_job(spark, tables_dir):
+    """Recommended actions per account."""
+    return acct.action_plans(_base(spark, tables_dir))
+
+
+def priority_score_job(spark, tables_dir):
+    """Intervention urgency per account."""
+    return acct.priority_scores(_base(spark, tables_dir))
+
+
+def tenure_bucket_job(spark, tables_dir):
+    """Tenure band per account."""
+    return acct.tenure_buckets(_base(spark, tables_dir))
+
+
+def label_agreement_job(spark, tables_dir):
+    """Recorded vs rule risk labels: the size of label noise."""
+    return acct.label_agreement(_base(spark, tables_dir))
+
+
+# Quality checks and reports.
+
+def drop_incomplete_job(spark, tables_dir):
+    """Account rows with no missing value."""
+    return quality.drop_incomplete(tables.accounts(spark, tables_dir))
+
+
+def check_unique_key_job(spark, tables_dir):
+    """Does customer_id identify one snapshot row?"""
+    return quality.check_unique_key(tables.accounts(spark, tables_dir))
+
+
+def check_score_range_job(spark, tables_dir):
+    """Are all recorded history scores within 0-100?"""
+    return quality.check_score_range(tables.account_history(spark, tables_dir))
+
+
+def data_quality_report_job(spark, tables_dir):
+    """Snapshot quality summary."""
+    return quality.data_quality_report(tables.accounts(spark, tables_dir))
+
+
+def history_quality_report_job(spark, tables_dir):
+    """History quality summary."""
+    return quality.history_quality_report(tables.account_history(spark, tables_dir))
+
+
+# Reports over the processed customer table.
+
+def churn_risk_tiers_job(spark, tables_dir):
+    return reports.churn_risk_tiers(processed_table(spark, tables_dir))
+
+
+def health_scorecard_job(spark, tables_dir):
+    return reports.health_scorecard(processed_table(spark, tables_dir))
+
+
+def top_at_risk_job(spark, tables_dir):
+    return reports.top_at_risk(processed_table(spark, tables_dir))
 
 
 def intervention_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 50 At Risk or Frustrated customers above $100/month by intervention priority."""
     return reports.intervention_candidates(processed_table(spark, tables_dir))
+
+
+def recommendations_job(spark, tables_dir):
+    return reports.recommendations(processed_table(spark, tables_dir))
+
+
+def kpis_job(spark, tables_dir):
+    return aggregates.kpis(processed_table(spark, tables_dir))
+
+
+def segment_analysis_job(spark, tables_dir):
+    return aggregates.segment_analysis(processed_table(spark, tables_dir))
+
+
+def segment_churn_job(spark, tables_dir):
+    return aggregates.segment_churn(processed_table(spark, tables_dir))
+
+
+def support_by_segment_job(spark, tables_dir):
+    return aggregates.support_by_segment(processed_table(spark, tables_dir))
+
+
+def status_crosstab_job(spark, tables_dir):
+    return aggregates.status_crosstab(processed_table(spark, tables_dir))
+
+
+def status_crosstab_pct_job(spark, tables_dir):
+    return aggregates.status_crosstab_pct(processed_table(spark, tables_dir))
+
+
+def tenure_analysis_job(spark, tables_dir):
+    return aggregates.tenure_analysis(processed_table(spark, tables_dir))
+
+
+def tenure_segment_matrix_job(spark, tables_dir):
+    return aggregates.tenure_segment_matrix(processed_table(spark, tables_dir))
+
+
+def score_histogram_job(spark, tables_dir):
+    return aggregates.score_histogram(processed_table(spark, tables_dir))
+
+
+def box_stats_job(spark, tables_dir):
+    return aggregates.box_stats(processed_table(spark, tables_dir))
+
+
+def approx_box_stats_job(spark, tables_dir):
+    return aggregates.approx_box_stats(processed_table(spark, tables_dir))
+
+
+def mrr_trend_line_job(spark, tables_dir):
+    return aggregates.mrr_trend_line(processed_table(spark, tables_dir))
+
+
+def confidence_interval_job(spark, tables_dir):
+    return aggregates.confidence_interval(processed_table(spark, tables_dir))
+
+
+def segment_confidence_intervals_job(spark, tables_dir):
+    return aggregates.segment_confidence_intervals(processed_table(spark, tables_dir))
+
+
+def revenue_at_risk_by_tier_job(spark, tables_dir):
+    return aggregates.revenue_at_risk_by_tier(reports.churn_risk_tiers(processed_table(spark, tables_dir)))
+
+
+def scorecard_summary_job(spark, tables_dir):
+    return aggregates.scorecard_summary(reports.health_scorecard(processed_table(spark, tables_dir)))
+
+
+# Cohort drill-down with default filters (every customer).
+
+def filter_cohort_job(spark, tables_dir):
+    return cohorts.filter_cohort(processed_table(spark, tables_dir))
+
+
+def search_customers_job(spark, tables_dir):
+    return cohorts.search_customers(processed_table(spark, tables_dir))
+
+
+def customer_details_job(spark, tables_dir):
+    return cohorts.customer_details(processed_table(spark, tables_dir))
+
+
+def cohort_kpis_job(spark, tables_dir):
+    return cohorts.cohort_kpis(processed_table(spark, tables_dir))
+
+
+def filter_domains_job(spark, tables_dir):
+    return cohorts.filter_domains(processed_table(spark, tables_dir))
+
+
+def scatter_points_job(spark, tables_dir):
+    return cohorts.scatter_points(processed_table(spark, tables_dir))
+
+
+def cohort_recommendations_job(spark, tables_dir):
+    processed = processed_table(spark, tables_dir)
+    recs = reports.recommendations(processed, limit=None)
+    return cohorts.cohort_recommendations(recs, processed)
+
+
+# Account history.
+
+def _latest(spark, tables_dir):
+    return history.history_latest_snapshot(tables.account_history(spark, tables_dir))
+
+
+def history_latest_snapshot_job(spark, tables_dir):
+    return _latest(spark, tables_dir)
+
+
+def monthly_trend_job(spark, tables_dir):
+    return history.monthly_trend(tables.account_history(spark, tables_dir))
+
+
+def monthly_status_mix_job(spark, tables_dir):
+    return history.monthly_status_mix(_latest(spark, tables_dir))
+
+
+def status_transitions_job(spark, tables_dir):
+    return history.status_transitions(_latest(spark, tables_dir))
+
+
+def customer_score_change_job(spark, tables_dir):
+    return history.customer_score_change(_latest(spark, tables_dir))
+
+
+def monthly_kpis_job(spark, tables_dir):
+    return history.monthly_kpis(_latest(spark, tables_dir))
+
+
+def segment_mismatch_job(spark, tables_dir):
+    return history.segment_mismatch(_base(spark, tables_dir), _latest(spark, tables_dir))
+
+
+def approx_score_quantiles_job(spark, tables_dir):
+    return history.approx_score_quantiles(tables.account_history(spark, tables_dir))
+
+
+def approx_history_customers_job(spark, tables_dir):
+    return history.approx_history_customers(tables.account_history(spark, tables_dir))
