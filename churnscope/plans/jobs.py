@@ -8,12 +8,17 @@ table per application (see ``churnscope.plans.etl.processed_table``).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import accounts as acct
 from churnscope.operators import aggregates, cohorts, history, quality, reports
+from churnscope.models import classify, features, split
+from churnscope.plans import etl, modeling, refresh
 from churnscope.plans.etl import processed_table
-from churnscope.sources import tables
+from churnscope.session import run_folder
+from churnscope.sources import csv_io, feed, snapshot, tables
 
 
 def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,3 +268,133 @@ def approx_score_quantiles_job(spark, tables_dir):
 
 def approx_history_customers_job(spark, tables_dir):
     return history.approx_history_customers(tables.account_history(spark, tables_dir))
+
+
+# ETL, feed ingestion, refresh and result files.  Each writes below a fresh
+# run folder under the session's checkpoint root and returns what it wrote.
+
+def customer_etl_job(spark, tables_dir):
+    """Clean, validate, score and write the processed customer table."""
+    return etl.customer_etl(tables.accounts(spark, tables_dir), run_folder(spark, "customer_etl"))
+
+
+def feed_ingest_job(spark, tables_dir):
+    """Parse the CRM feed into typed rows (returned) and a quarantine."""
+    root = run_folder(spark, "feed_ingest")
+    typed_rows, _ = feed.ingest_feed(tables.account_feed(spark, tables_dir),
+                                     f"{root}/typed", f"{root}/quarantine")
+    return typed_rows
+
+
+def accounts_refresh_job(spark, tables_dir):
+    """Upsert the parsed feed into the snapshot and write it as the new current version."""
+    root = run_folder(spark, "accounts_refresh")
+    typed_rows = feed.typed_rows(feed.parse_feed(tables.account_feed(spark, tables_dir)))
+    refreshed = refresh.refresh_accounts(_base(spark, tables_dir), typed_rows)
+    snapshot.write_version(refreshed, f"{root}/accounts")
+    return snapshot.read_current(spark, f"{root}/accounts")
+
+
+def write_csv_job(spark, tables_dir):
+    """Write the processed table as CSV and read it back with its types."""
+    processed = processed_table(spark, tables_dir)
+    path = f"{run_folder(spark, 'write_csv')}/processed"
+    csv_io.write_csv(processed, path)
+    return csv_io.read_csv(spark, path, processed.schema)
+
+
+def read_result_table_job(spark, tables_dir):
+    """Save the recommendations as CSV, then read the saved table back by schema."""
+    recs = reports.recommendations(processed_table(spark, tables_dir))
+    path = f"{run_folder(spark, 'read_result_table')}/recommendations"
+    csv_io.write_csv(recs, path)
+    return csv_io.read_result_table(spark, path, csv_io.RECOMMENDATIONS_SCHEMA)
+
+
+def export_snapshot_job(spark, tables_dir):
+    """Export the (default, whole) cohort as a time-stamped CSV folder."""
+    processed = processed_table(spark, tables_dir)
+    cohort = cohorts.filter_cohort(processed)
+    path = csv_io.export_snapshot(cohort, run_folder(spark, "export"), "customer_export.csv",
+                                  datetime.now())
+    return csv_io.read_csv(spark, path, processed.schema)
+
+
+# Models.  Fitted once per application and tables folder, then shared.
+
+def _models(spark, tables_dir):
+    processed = processed_table(spark, tables_dir)
+    workdir, bundle = modeling.fitted_models(spark, tables_dir, processed)
+    return processed, workdir, bundle
+
+
+def prepare_features_job(spark, tables_dir):
+    """The 13 model features with missing and infinite cells set to medians."""
+    return features.prepare_features(processed_table(spark, tables_dir))
+
+
+def standardize_job(spark, tables_dir):
+    """Features standardised to zero mean and unit population deviation."""
+    return features.standardize(features.prepare_features(processed_table(spark, tables_dir)))
+
+
+def encode_labels_job(spark, tables_dir):
+    """Risk labels coded in alphabetical order."""
+    processed = processed_table(spark, tables_dir)
+    return classify.encode_labels(processed, classify.fit_label_indexer(processed))
+
+
+def stratified_split_job(spark, tables_dir):
+    """80/20 split preserving each risk label's share, seed 42."""
+    processed = processed_table(spark, tables_dir)
+    return split.stratified_split(processed.select("customer_id", "churn_risk_label"))
+
+
+def isolation_forest_job(spark, tables_dir):
+    """Anomaly score and flag for every customer."""
+    processed, _, bundle = _models(spark, tables_dir)
+    return bundle.iforest.transform(bundle.standardized(processed)).select(
+        "customer_id", "anomaly_score", "is_anomaly")
+
+
+def random_forest_job(spark, tables_dir):
+    """Forest predictions and class probabilities for the test customers."""
+    processed, workdir, bundle = _models(spark, tables_dir)
+    test = spark.read.parquet(f"{workdir}/training").where("is_test")
+    scored = classify.class_probabilities(bundle.forest, test, bundle.labels)
+    return scored.select(
+        "customer_id", "churn_risk_label", "predicted_risk",
+        classify.probability_of("High Risk", bundle.labels).alias("p_high_risk"),
+        classify.probability_of("Medium Risk", bundle.labels).alias("p_medium_risk"),
+        classify.probability_of("Low Risk", bundle.labels).alias("p_low_risk"))
+
+
+def logistic_regression_job(spark, tables_dir):
+    """Coefficients of the multinomial logistic regression."""
+    _, _, bundle = _models(spark, tables_dir)
+    return classify.logistic_coefficients(spark, bundle.logistic, bundle.labels)
+
+
+def feature_importance_job(spark, tables_dir):
+    """Random forest importance of each feature, largest first."""
+    _, _, bundle = _models(spark, tables_dir)
+    return classify.feature_importance(spark, bundle.forest)
+
+
+def score_customers_job(spark, tables_dir):
+    """Score every processed customer and write the scored table."""
+    processed, _, bundle = _models(spark, tables_dir)
+    path = f"{run_folder(spark, 'scored')}/scored"
+    bundle.score(processed).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def model_roundtrip_job(spark, tables_dir):
+    """Save every model, reload in a new session and score again."""
+    processed, _, bundle = _models(spark, tables_dir)
+    path = f"{run_folder(spark, 'model_roundtrip')}/bundle"
+    bundle.save(spark, path)
+    other = spark.newSession()
+    reloaded = modeling.ModelBundle.load(other, path)
+    return reloaded.score(processed).select("customer_id", "anomaly_score", "is_anomaly",
+                                        "churn_probability", "predicted_risk")
