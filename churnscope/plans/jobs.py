@@ -398,3 +398,32 @@ def model_roundtrip_job(spark, tables_dir):
     reloaded = modeling.ModelBundle.load(other, path)
     return reloaded.score(processed).select("customer_id", "anomaly_score", "is_anomaly",
                                         "churn_probability", "predicted_risk")
+
+
+# Streaming and generation.
+
+def feed_stream_ingest_job(spark, tables_dir):
+    """Stream the CRM feed into typed rows and a quarantine; returns the typed rows."""
+    from churnscope.streaming import feed_stream
+    root = run_folder(spark, "feed_stream")
+    feed_stream.run_until_caught_up(spark, f"{tables_dir.rstrip('/')}/account_feed.parquet",
+                                    f"{root}/out", f"{root}/checkpoints")
+    return feed_stream.read_typed(spark, f"{root}/out")
+
+
+def monthly_trend_stream_job(spark, tables_dir):
+    """Stream account history into the live monthly trend; returns the current trend."""
+    from churnscope.streaming import trend_stream
+    root = run_folder(spark, "trend_stream")
+    q = trend_stream.start_trend_stream(spark, f"{tables_dir.rstrip('/')}/account_history.parquet",
+                                        f"{root}/updates", f"{root}/checkpoint")
+    q.awaitTermination()
+    return trend_stream.current_trend(spark, f"{root}/updates")
+
+
+def synthetic_customers_job(spark, tables_dir):
+    """A synthetic population sized like the account snapshot, from the plan tables."""
+    from churnscope.sources import synthetic
+    n = tables.accounts(spark, tables_dir).select("customer_id").distinct().count()
+    return synthetic.synthetic_customers(spark, tables.read_table(spark, tables_dir, "segment_plans"),
+                                         tables.read_table(spark, tables_dir, "region_plans"), n=n)
