@@ -90,8 +90,7 @@ def priority_score(mrr="mrr", score="frustration_score", tenure="tenure_months")
     m, s, t = _col(mrr).cast("double"), _col(score), _col(tenure).cast("double")
     raw = (F.least(m / 1000.0 * 20.0, F.lit(40.0)) + s * 0.3
            + F.least(t * 0.5, F.lit(20.0)))
-    guarded = F.when(m.isNotNull() & s.isNotNull() & t.isNotNull(), raw)
-    return F.least(guarded, F.lit(100.0))
+    return F.when(m.isNotNull() & s.isNotNull() & t.isNotNull(), F.least(raw, F.lit(100.0)))
 
 
 def intervention_priority(mrr="mrr", score="frustration_score", tenure="tenure_months") -> Column:

@@ -67,3 +67,81 @@ def label_agreement(base: DataFrame) -> DataFrame:
     rule = rules.churn_risk_label(rules.frustration_score())
     return (base.select(F.col("churn_risk_label").alias("stored_label"), rule.alias("rule_label"))
                 .groupBy("stored_label", "rule_label").agg(F.count(F.lit(1)).alias("customers")))
+
+
+# Reference SQL (DuckDB dialect) over the snapshot expressions of
+# ``churnscope.plans.etl`` (``base_accounts`` and ``scored_accounts``).
+FRUSTRATION_SCORE_SQL = "SELECT customer_id, frustration_score FROM scored_accounts"
+
+CHURN_RISK_LABEL_SQL = """
+SELECT customer_id, frustration_score, tenure_months,
+       CASE WHEN frustration_score > 70 OR (frustration_score > 50 AND tenure_months < 6) THEN 'High Risk'
+            WHEN frustration_score > 40 OR (frustration_score > 30 AND tenure_months < 12) THEN 'Medium Risk'
+            ELSE 'Low Risk' END AS churn_risk_label
+FROM scored_accounts"""
+
+DERIVED_FEATURES_SQL = """
+SELECT customer_id,
+       CASE WHEN tenure_months + 1 = 0 THEN NULL ELSE mrr / (tenure_months + 1) END AS mrr_per_tenure,
+       support_tickets_3m / 3.0 AS tickets_per_month,
+       login_frequency_weekly * email_engagement_rate AS engagement_ratio
+FROM base_accounts"""
+
+HIGH_VALUE_FLAG_SQL = """
+SELECT customer_id, mrr,
+       CASE WHEN mrr > (SELECT quantile_cont(mrr, 0.8) FROM base_accounts) THEN 1 ELSE 0 END
+           AS high_value_customer
+FROM base_accounts"""
+
+INITIAL_STATUS_SQL = """
+SELECT customer_id, frustration_score,
+       CASE WHEN frustration_score > 70 THEN 'At Risk'
+            WHEN frustration_score > 40 THEN 'Frustrated' ELSE 'Healthy' END AS customer_status
+FROM scored_accounts"""
+
+PRIMARY_ISSUES_BODY_SQL = """
+coalesce(nullif(concat_ws(', ',
+    CASE WHEN support_tickets_3m > (SELECT quantile_cont(support_tickets_3m, 0.8) FROM {over})
+         THEN 'High support volume' END,
+    CASE WHEN avg_resolution_time_hours > (SELECT quantile_cont(avg_resolution_time_hours, 0.8) FROM {over})
+         THEN 'Slow resolution times' END,
+    CASE WHEN days_since_last_login > 14 THEN 'Low engagement' END,
+    CASE WHEN feature_adoption_score < 30 THEN 'Poor feature adoption' END,
+    CASE WHEN late_payments_6m > 0 THEN 'Payment issues' END), ''), 'General dissatisfaction')"""
+
+PRIMARY_ISSUES_SQL = ("SELECT customer_id, " + PRIMARY_ISSUES_BODY_SQL.format(over="base_accounts")
+                      + " AS primary_issues FROM base_accounts")
+
+ACTION_PLAN_BODY_SQL = """
+concat_ws('; ',
+    CASE WHEN support_tickets_3m > 3 THEN 'Assign dedicated CSM' END,
+    CASE WHEN feature_adoption_score < 50 THEN 'Schedule product training' END,
+    CASE WHEN days_since_last_login > 7 THEN 'Proactive outreach call' END,
+    CASE WHEN mrr > 1000 THEN 'Executive escalation' END,
+    'Satisfaction survey')"""
+
+ACTION_PLAN_SQL = "SELECT customer_id, " + ACTION_PLAN_BODY_SQL + " AS recommended_actions FROM base_accounts"
+
+PRIORITY_BODY_SQL = """
+CASE WHEN mrr IS NULL OR frustration_score IS NULL OR tenure_months IS NULL THEN NULL
+     ELSE least(least(mrr / 1000.0 * 20.0, 40.0) + frustration_score * 0.3
+                + least(tenure_months * 0.5, 20.0), 100.0) END"""
+
+PRIORITY_SCORE_SQL = "SELECT customer_id, " + PRIORITY_BODY_SQL + " AS priority_score FROM scored_accounts"
+
+TENURE_BUCKET_BODY_SQL = """
+CASE WHEN tenure_months <= 0 THEN NULL
+     WHEN tenure_months <= 6 THEN '0-6m' WHEN tenure_months <= 12 THEN '6-12m'
+     WHEN tenure_months <= 24 THEN '1-2y' WHEN tenure_months <= 48 THEN '2-4y'
+     WHEN tenure_months > 0 THEN '4y+' END"""
+
+TENURE_BUCKET_SQL = ("SELECT customer_id, tenure_months, " + TENURE_BUCKET_BODY_SQL
+                     + " AS tenure_bucket FROM base_accounts")
+
+LABEL_AGREEMENT_SQL = """
+SELECT churn_risk_label AS stored_label,
+       CASE WHEN frustration_score > 70 OR (frustration_score > 50 AND tenure_months < 6) THEN 'High Risk'
+            WHEN frustration_score > 40 OR (frustration_score > 30 AND tenure_months < 12) THEN 'Medium Risk'
+            ELSE 'Low Risk' END AS rule_label,
+       count(*)::BIGINT AS customers
+FROM scored_accounts GROUP BY ALL"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions import rules
-from churnscope.functions.numeric import round_half_even, round_half_up
+from churnscope.functions.numeric import (round_half_even, round_half_even_sql, round_half_up,
+                                          round_half_up_sql)
 from churnscope.functions.stats import student_t_quantile
 from churnscope.operators.quantiles import exact_quantiles, approx_quantiles
 from churnscope.schema import AT_RISK, FRUSTRATED, HEALTHY, TENURE_BANDS
@@ -290,3 +291,167 @@ def scorecard_summary(scorecard: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.sum("mrr").alias("total_mrr"),
         F.avg("frustration_score").alias("avg_frustration"))
+
+
+# Reference SQL (DuckDB dialect) over ``processed``.
+KPIS_SQL = """
+SELECT count(*)::BIGINT AS total_customers, avg(frustration_score) AS avg_frustration_score,
+       count_if(customer_status = 'At Risk')::BIGINT AS customers_at_risk,
+       count_if(customer_status = 'Frustrated')::BIGINT AS frustrated_customers,
+       count_if(customer_status = 'Healthy')::BIGINT AS healthy_customers,
+       avg(mrr) AS avg_mrr, coalesce(sum(mrr), 0.0) AS total_mrr,
+       coalesce(sum(CASE WHEN customer_status = 'At Risk' THEN mrr END), 0.0) AS at_risk_mrr,
+       avg(tenure_months) AS avg_tenure, avg(support_tickets_3m) AS avg_support_tickets,
+       avg(avg_resolution_time_hours) AS avg_resolution_time,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count_if(customer_status = 'At Risk')::DOUBLE / count(*) * 100.0 END
+           AS at_risk_percentage,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count_if(customer_status = 'Frustrated')::DOUBLE / count(*) * 100.0 END
+           AS frustrated_percentage,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count_if(customer_status = 'Healthy')::DOUBLE / count(*) * 100.0 END
+           AS healthy_percentage,
+       CASE WHEN coalesce(sum(mrr), 0.0) = 0 THEN NULL
+            ELSE coalesce(sum(CASE WHEN customer_status = 'At Risk' THEN mrr END), 0.0) / sum(mrr) * 100.0 END
+           AS at_risk_mrr_percentage
+FROM processed"""
+
+SEGMENT_ANALYSIS_SQL = f"""
+WITH g AS (
+    SELECT segment, avg(frustration_score) AS a, stddev_samp(frustration_score) AS s,
+           count(frustration_score) AS n, count_if(customer_status = 'At Risk') AS r,
+           avg(mrr) AS am, sum(mrr) AS tm, avg(tenure_months) AS atn, avg(support_tickets_3m) AS ak
+    FROM processed WHERE segment IS NOT NULL GROUP BY segment)
+SELECT segment, {round_half_even_sql('a', 2)} AS avg_frustration,
+       {round_half_even_sql('s', 2)} AS frustration_std,
+       n::BIGINT AS customer_count, r::BIGINT AS at_risk_count,
+       {round_half_even_sql('am', 2)} AS avg_mrr, {round_half_even_sql('tm', 2)} AS total_mrr,
+       {round_half_even_sql('atn', 2)} AS avg_tenure, {round_half_even_sql('ak', 2)} AS avg_tickets,
+       {round_half_even_sql('(r::DOUBLE / n::DOUBLE * 100.0)', 1)} AS at_risk_percentage
+FROM g"""
+
+SEGMENT_CHURN_SQL = f"""
+WITH g AS (
+    SELECT segment, count(*) AS total_customers, count_if(customer_status = 'At Risk') AS at_risk_customers,
+           avg(frustration_score) AS avg_frustration_score, avg(mrr) AS avg_mrr,
+           coalesce(sum(CASE WHEN customer_status = 'At Risk' THEN mrr END), 0.0) AS at_risk_mrr
+    FROM processed GROUP BY segment)
+SELECT segment, total_customers::BIGINT AS total_customers, at_risk_customers::BIGINT AS at_risk_customers,
+       {round_half_up_sql('(at_risk_customers::DOUBLE * 100.0 / total_customers::DOUBLE)', 2)}
+           AS at_risk_percentage,
+       avg_frustration_score, avg_mrr, at_risk_mrr
+FROM g ORDER BY at_risk_percentage DESC, segment"""
+
+SUPPORT_BY_SEGMENT_SQL = """
+SELECT segment, avg(support_tickets_3m) AS avg_tickets_per_customer,
+       avg(avg_resolution_time_hours) AS avg_resolution_time,
+       avg(CASE WHEN support_tickets_3m > 3 THEN frustration_score END) AS high_volume_frustration,
+       avg(CASE WHEN support_tickets_3m <= 1 THEN frustration_score END) AS low_volume_frustration,
+       count_if(support_tickets_3m > 3 AND customer_status = 'At Risk')::BIGINT AS high_volume_at_risk
+FROM processed GROUP BY segment
+ORDER BY avg_tickets_per_customer DESC, segment"""
+
+STATUS_CROSSTAB_SQL = """
+SELECT segment, count_if(customer_status = 'Healthy')::BIGINT AS healthy,
+       count_if(customer_status = 'Frustrated')::BIGINT AS frustrated,
+       count_if(customer_status = 'At Risk')::BIGINT AS at_risk
+FROM processed WHERE segment IS NOT NULL GROUP BY segment"""
+
+STATUS_CROSSTAB_PCT_SQL = """
+SELECT segment, count_if(customer_status = 'Healthy')::DOUBLE / count(*) * 100.0 AS healthy,
+       count_if(customer_status = 'Frustrated')::DOUBLE / count(*) * 100.0 AS frustrated,
+       count_if(customer_status = 'At Risk')::DOUBLE / count(*) * 100.0 AS at_risk
+FROM processed WHERE segment IS NOT NULL GROUP BY segment"""
+
+_BANDED_SQL = """
+banded AS (
+    SELECT *, CASE WHEN tenure_months <= 0 THEN NULL
+                   WHEN tenure_months <= 6 THEN '0-6m' WHEN tenure_months <= 12 THEN '6-12m'
+                   WHEN tenure_months <= 24 THEN '1-2y' WHEN tenure_months <= 48 THEN '2-4y'
+                   WHEN tenure_months > 0 THEN '4y+' END AS tenure_bucket
+    FROM processed)"""
+
+TENURE_ANALYSIS_SQL = """
+WITH""" + _BANDED_SQL + """,
+bands AS (SELECT * FROM (VALUES ('0-6m', 1), ('6-12m', 2), ('1-2y', 3), ('2-4y', 4), ('4y+', 5))
+          AS t(tenure_bucket, bucket_order)),
+g AS (SELECT tenure_bucket, avg(frustration_score) AS avg_frustration, count(*) AS n,
+             count_if(customer_status = 'At Risk') AS r
+      FROM banded WHERE tenure_bucket IS NOT NULL GROUP BY tenure_bucket)
+SELECT b.tenure_bucket, b.bucket_order::INT AS bucket_order, g.avg_frustration,
+       coalesce(g.n, 0)::BIGINT AS customer_count,
+       CASE WHEN coalesce(g.n, 0) = 0 THEN NULL ELSE g.r::DOUBLE / g.n::DOUBLE * 100.0 END AS at_risk_percentage
+FROM bands b LEFT JOIN g USING (tenure_bucket) ORDER BY b.bucket_order"""
+
+TENURE_SEGMENT_MATRIX_SQL = """
+WITH""" + _BANDED_SQL + """
+SELECT segment, tenure_bucket, count(*)::BIGINT AS customer_count,
+       count_if(customer_status = 'At Risk')::BIGINT AS at_risk_count,
+       count_if(customer_status = 'At Risk')::DOUBLE / count(*)::DOUBLE * 100.0 AS at_risk_percentage,
+       avg(frustration_score) AS avg_frustration
+FROM banded WHERE tenure_bucket IS NOT NULL GROUP BY segment, tenure_bucket"""
+
+SCORE_HISTOGRAM_SQL = """
+WITH s AS (SELECT min(frustration_score) AS lo0, max(frustration_score) AS hi0,
+                  avg(frustration_score) AS m FROM processed),
+e AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi, m FROM s),
+w AS (SELECT lo, hi, m, (hi - lo) / 30.0 AS w FROM e),
+g AS (SELECT frustration_score AS x, least(greatest(floor((frustration_score - lo) / w), 0), 29)::INT AS b0,
+             lo, w FROM processed, w WHERE frustration_score IS NOT NULL),
+b AS (SELECT CASE WHEN x < lo + b0 * w THEN b0 - 1
+                  WHEN x >= lo + (b0 + 1) * w AND b0 < 29 THEN b0 + 1 ELSE b0 END AS bin FROM g),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
+SELECT r.bin::INT AS bin, w.lo + r.bin * w.w AS lower, w.lo + (r.bin + 1) * w.w AS upper,
+       coalesce(c.n, 0)::BIGINT AS row_count, w.m AS mean_score
+FROM range(30) AS r(bin) CROSS JOIN w LEFT JOIN c ON c.bin = r.bin ORDER BY bin"""
+
+BOX_STATS_SQL = """
+WITH long AS (
+    SELECT 'frustration_score' AS measure, customer_status AS group_value, frustration_score::DOUBLE AS value
+    FROM processed
+    UNION ALL SELECT 'support_tickets_3m', segment, support_tickets_3m::DOUBLE FROM processed
+    UNION ALL SELECT 'avg_resolution_time_hours', segment, avg_resolution_time_hours::DOUBLE FROM processed),
+q AS (SELECT measure, group_value, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM long WHERE value IS NOT NULL AND NOT isnan(value)
+      GROUP BY measure, group_value)
+SELECT l.measure, l.group_value, q.q1, q.median, q.q3,
+       min(CASE WHEN l.value >= q.q1 - 1.5 * (q.q3 - q.q1) THEN l.value END) AS lower_whisker,
+       max(CASE WHEN l.value <= q.q3 + 1.5 * (q.q3 - q.q1) THEN l.value END) AS upper_whisker,
+       count_if(l.value < q.q1 - 1.5 * (q.q3 - q.q1) OR l.value > q.q3 + 1.5 * (q.q3 - q.q1))::BIGINT
+           AS outlier_count,
+       count(*)::BIGINT AS row_count
+FROM long l JOIN q ON l.measure = q.measure AND l.group_value IS NOT DISTINCT FROM q.group_value
+WHERE l.value IS NOT NULL AND NOT isnan(l.value)
+GROUP BY l.measure, l.group_value, q.q1, q.median, q.q3"""
+
+MRR_TREND_LINE_SQL = """
+SELECT regr_slope(mrr, frustration_score) AS slope, regr_intercept(mrr, frustration_score) AS intercept,
+       count(*)::BIGINT AS row_count
+FROM processed"""
+
+REVENUE_AT_RISK_BY_TIER_SQL = """
+WITH t AS (
+    SELECT segment, CASE WHEN frustration_score > 70 OR days_since_last_login > 30 THEN 'High'
+                         WHEN frustration_score > 40 OR days_since_last_login > 14 THEN 'Medium' ELSE 'Low' END
+               AS churn_risk, mrr, frustration_score FROM processed),
+g AS (SELECT segment, churn_risk, count(*) AS customers, sum(mrr) AS revenue_at_risk,
+             avg(frustration_score) AS avg_frustration FROM t GROUP BY segment, churn_risk)
+SELECT segment, churn_risk, customers::BIGINT AS customers, revenue_at_risk, avg_frustration,
+       CASE WHEN sum(revenue_at_risk) OVER (PARTITION BY segment) = 0 THEN NULL
+            ELSE revenue_at_risk / sum(revenue_at_risk) OVER (PARTITION BY segment) * 100.0 END
+           AS share_of_segment_revenue
+FROM g"""
+
+SCORECARD_SUMMARY_SQL = """
+WITH s AS (
+    SELECT CASE WHEN frustration_score < 30 THEN 'Excellent' WHEN frustration_score < 50 THEN 'Good'
+                WHEN frustration_score < 70 THEN 'Fair' ELSE 'Poor' END AS health_grade,
+           CASE WHEN days_since_last_login <= 7 AND feature_adoption_score > 70 THEN 'Highly Engaged'
+                WHEN days_since_last_login <= 14 AND feature_adoption_score > 40 THEN 'Engaged'
+                WHEN days_since_last_login <= 30 THEN 'Moderately Engaged' ELSE 'Disengaged' END
+               AS engagement_level,
+           CASE WHEN mrr >= 1000 THEN 'Enterprise' WHEN mrr >= 200 THEN 'Growth'
+                WHEN mrr >= 50 THEN 'Standard' ELSE 'Basic' END AS value_tier,
+           mrr, frustration_score FROM processed)
+SELECT health_grade, engagement_level, value_tier, count(*)::BIGINT AS customers, sum(mrr) AS total_mrr,
+       avg(frustration_score) AS avg_frustration
+FROM s GROUP BY ALL"""

@@ -140,3 +140,37 @@ def cohort_recommendations(recs: DataFrame, processed: DataFrame, cohort: Cohort
         members = filter_cohort(processed, cohort).where(id_matches(term)).select("customer_id")
         recs = recs.join(members, "customer_id", "left_semi")
     return recs.orderBy(*rules.id_order()).limit(limit)
+
+
+# Reference SQL (DuckDB dialect) over ``processed``, for the default cohort
+# (every filter 'All', no revenue bounds, empty search term).
+FILTER_COHORT_SQL = "SELECT * FROM processed"
+
+SEARCH_CUSTOMERS_SQL = "SELECT customer_id, segment, customer_status, frustration_score FROM processed"
+
+SCATTER_POINTS_SQL = """
+SELECT customer_id, segment, customer_status, tenure_months, frustration_score, mrr, support_tickets_3m,
+       avg_resolution_time_hours FROM processed"""
+
+CUSTOMER_DETAILS_SQL = """
+SELECT customer_id, segment, customer_status, frustration_score, mrr, tenure_months, support_tickets_3m,
+       days_since_last_login
+FROM processed ORDER BY frustration_score DESC, customer_id LIMIT 100"""
+
+COHORT_KPIS_SQL = """
+SELECT count(*)::BIGINT AS cohort_count, count_if(customer_status = 'At Risk')::BIGINT AS at_risk_count,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE count_if(customer_status = 'At Risk')::DOUBLE / count(*) * 100.0 END
+           AS at_risk_percentage,
+       avg(frustration_score) AS avg_frustration, coalesce(sum(mrr), 0.0) AS total_mrr,
+       NULL::BIGINT AS count_delta, NULL::DOUBLE AS frustration_delta, NULL::DOUBLE AS mrr_delta
+FROM processed"""
+
+FILTER_DOMAINS_SQL = """
+SELECT (SELECT list(segment ORDER BY segment) FROM (SELECT DISTINCT segment FROM processed
+                                                    WHERE segment IS NOT NULL)) AS segments,
+       (SELECT list(customer_status ORDER BY customer_status)
+        FROM (SELECT DISTINCT customer_status FROM processed WHERE customer_status IS NOT NULL)) AS statuses,
+       ['High Risk', 'Medium Risk', 'Low Risk'] AS risk_levels,
+       min(mrr) AS mrr_min, max(mrr) AS mrr_max, trunc(min(mrr))::BIGINT AS mrr_min_int,
+       trunc(max(mrr))::BIGINT AS mrr_max_int
+FROM processed"""

@@ -159,3 +159,80 @@ def approx_history_customers(history: DataFrame, rsd: float = 0.02) -> DataFrame
                    .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
                         F.count(F.lit(1)).alias("rows"))
                    .orderBy("month"))
+
+
+# Reference SQL (DuckDB dialect).  ``LATEST_SQL`` is a common table
+# expression over the ``account_history`` view; the others read ``latest``.
+LATEST_SQL = """
+latest AS (
+    SELECT customer_id, analysis_date, segment, frustration_score, customer_status, recorded_at
+    FROM (SELECT customer_id, analysis_date, segment,
+                 CASE WHEN isnan(frustration_score) THEN NULL ELSE frustration_score END AS frustration_score,
+                 customer_status, recorded_at,
+                 row_number() OVER (PARTITION BY customer_id, analysis_date
+                                    ORDER BY recorded_at DESC,
+                                             CASE WHEN isnan(frustration_score) THEN NULL
+                                                  ELSE frustration_score END DESC NULLS LAST,
+                                             customer_status DESC NULLS LAST, segment DESC NULLS LAST) AS rn
+          FROM account_history)
+    WHERE rn = 1)"""
+
+HISTORY_LATEST_SNAPSHOT_SQL = "SELECT * FROM latest"
+
+MONTHLY_TREND_SQL = """
+WITH g AS (
+    SELECT CAST(date_trunc('month', analysis_date) AS DATE) AS month, segment,
+           avg(CASE WHEN isnan(frustration_score) THEN NULL ELSE frustration_score END) AS avg_frustration,
+           count_if(customer_status = 'At Risk')::BIGINT AS at_risk_count,
+           count(*)::BIGINT AS total_customers
+    FROM account_history WHERE analysis_date >= DATE '2026-07-01' - INTERVAL 12 MONTH
+    GROUP BY ALL)
+SELECT month, segment, avg_frustration, at_risk_count, total_customers,
+       lag(avg_frustration) OVER (PARTITION BY segment ORDER BY month) AS prev_month_frustration
+FROM g ORDER BY month DESC, segment"""
+
+MONTHLY_STATUS_MIX_SQL = """
+SELECT CAST(date_trunc('month', analysis_date) AS DATE) AS month, segment, customer_status,
+       count(*)::BIGINT AS row_count, count(DISTINCT customer_id)::BIGINT AS customers
+FROM latest GROUP BY ALL"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH m AS (
+    SELECT customer_id, month, customer_status AS to_status
+    FROM (SELECT customer_id, CAST(date_trunc('month', analysis_date) AS DATE) AS month, customer_status,
+                 row_number() OVER (PARTITION BY customer_id, date_trunc('month', analysis_date)
+                                    ORDER BY analysis_date DESC) AS rn
+          FROM latest)
+    WHERE rn = 1),
+p AS (SELECT month, to_status,
+             lag(to_status) OVER (PARTITION BY customer_id ORDER BY month) AS from_status,
+             lag(month) OVER (PARTITION BY customer_id ORDER BY month) AS prev_month FROM m)
+SELECT month, from_status, to_status, count(*)::BIGINT AS customers
+FROM p WHERE prev_month IS NOT NULL GROUP BY ALL"""
+
+CUSTOMER_SCORE_CHANGE_SQL = """
+SELECT customer_id, min(analysis_date) AS first_date, arg_min(frustration_score, analysis_date) AS first_score,
+       max(analysis_date) AS last_date, arg_max(frustration_score, analysis_date) AS last_score,
+       arg_max(frustration_score, analysis_date) - arg_min(frustration_score, analysis_date) AS change,
+       count(*)::BIGINT AS snapshots
+FROM latest WHERE frustration_score IS NOT NULL GROUP BY customer_id"""
+
+MONTHLY_KPIS_SQL = """
+SELECT CAST(date_trunc('month', analysis_date) AS DATE) AS month,
+       count(DISTINCT customer_id)::BIGINT AS customers, count(*)::BIGINT AS snapshots,
+       avg(frustration_score) AS avg_frustration,
+       count_if(customer_status = 'At Risk')::BIGINT AS at_risk,
+       count_if(customer_status = 'Frustrated')::BIGINT AS frustrated,
+       count_if(customer_status = 'Healthy')::BIGINT AS healthy,
+       count_if(customer_status IS NULL OR customer_status NOT IN ('At Risk', 'Frustrated', 'Healthy'))::BIGINT
+           AS unknown_status
+FROM latest GROUP BY ALL ORDER BY month"""
+
+SEGMENT_MISMATCH_SQL = """
+WITH l AS (SELECT customer_id, segment AS history_segment, analysis_date AS history_date
+           FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY analysis_date DESC) AS rn
+                 FROM latest)
+           WHERE rn = 1)
+SELECT b.customer_id, b.segment AS snapshot_segment, l.history_segment, l.history_date
+FROM base_accounts b JOIN l USING (customer_id)
+WHERE lower(trim(b.segment)) IS DISTINCT FROM lower(trim(l.history_segment))"""

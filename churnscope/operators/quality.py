@@ -144,3 +144,69 @@ def history_quality_report(history: DataFrame, late_after_days: int = 14) -> Dat
         F.coalesce(F.col("frustration_out_of_range").cast("long"), zero).alias("frustration_out_of_range"),
         F.col("conflicting_keys").cast("long").alias("conflicting_keys"),
         F.coalesce(F.col("late_rows").cast("long"), zero).alias("late_rows"))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``accounts`` and ``account_history`` views.
+_ACCOUNT_NOT_MISSING_SQL = """
+customer_id IS NOT NULL AND segment IS NOT NULL AND region IS NOT NULL AND tenure_months IS NOT NULL
+AND mrr IS NOT NULL AND NOT isnan(mrr) AND login_frequency_weekly IS NOT NULL AND NOT isnan(login_frequency_weekly)
+AND feature_adoption_score IS NOT NULL AND NOT isnan(feature_adoption_score)
+AND support_tickets_3m IS NOT NULL AND avg_resolution_time_hours IS NOT NULL
+AND NOT isnan(avg_resolution_time_hours) AND days_since_last_login IS NOT NULL
+AND session_duration_avg_min IS NOT NULL AND NOT isnan(session_duration_avg_min)
+AND late_payments_6m IS NOT NULL AND email_engagement_rate IS NOT NULL AND NOT isnan(email_engagement_rate)
+AND churn_risk_label IS NOT NULL AND updated_at IS NOT NULL"""
+
+DROP_INCOMPLETE_SQL = "SELECT * FROM accounts WHERE " + _ACCOUNT_NOT_MISSING_SQL
+
+CHECK_UNIQUE_KEY_SQL = """
+SELECT count(*)::BIGINT AS row_count, count(DISTINCT customer_id)::BIGINT AS distinct_ids,
+       count(*) = count(DISTINCT customer_id) AS passed
+FROM accounts"""
+
+CHECK_SCORE_RANGE_SQL = """
+SELECT count(*)::BIGINT AS rows_checked,
+       count_if(frustration_score IS NULL OR isnan(frustration_score))::BIGINT AS missing,
+       count_if(NOT (frustration_score IS NULL OR isnan(frustration_score))
+                AND (frustration_score < 0 OR frustration_score > 100))::BIGINT AS out_of_range,
+       (count_if(frustration_score IS NULL OR isnan(frustration_score)) = 0
+        AND count_if(NOT (frustration_score IS NULL OR isnan(frustration_score))
+                     AND (frustration_score < 0 OR frustration_score > 100)) = 0) AS passed
+FROM account_history"""
+
+DATA_QUALITY_REPORT_SQL = """
+SELECT count(*)::BIGINT AS total_rows, 15 AS total_columns,
+       sum((customer_id IS NULL)::INT + (segment IS NULL)::INT + (region IS NULL)::INT
+           + (tenure_months IS NULL)::INT + (mrr IS NULL OR isnan(mrr))::INT
+           + (login_frequency_weekly IS NULL OR isnan(login_frequency_weekly))::INT
+           + (feature_adoption_score IS NULL OR isnan(feature_adoption_score))::INT
+           + (support_tickets_3m IS NULL)::INT
+           + (avg_resolution_time_hours IS NULL OR isnan(avg_resolution_time_hours))::INT
+           + (days_since_last_login IS NULL)::INT
+           + (session_duration_avg_min IS NULL OR isnan(session_duration_avg_min))::INT
+           + (late_payments_6m IS NULL)::INT
+           + (email_engagement_rate IS NULL OR isnan(email_engagement_rate))::INT
+           + (churn_risk_label IS NULL)::INT + (updated_at IS NULL)::INT)::BIGINT AS missing_values,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM accounts)))::BIGINT AS duplicates,
+       count_if(mrr < 0)::BIGINT AS negative_mrr,
+       NULL::BIGINT AS frustration_out_of_range,
+       MAP {'customer_id': 'string', 'segment': 'string', 'region': 'string', 'tenure_months': 'int',
+            'mrr': 'double', 'login_frequency_weekly': 'double', 'feature_adoption_score': 'double',
+            'support_tickets_3m': 'int', 'avg_resolution_time_hours': 'double', 'days_since_last_login': 'int',
+            'session_duration_avg_min': 'double', 'late_payments_6m': 'int', 'email_engagement_rate': 'double',
+            'churn_risk_label': 'string', 'updated_at': 'timestamp_ntz'} AS data_types
+FROM accounts"""
+
+HISTORY_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM account_history),
+     k AS (SELECT customer_id, analysis_date, count(*) AS variants FROM d GROUP BY ALL)
+SELECT count(*)::BIGINT AS total_rows, 6 AS total_columns,
+       sum((customer_id IS NULL)::INT + (analysis_date IS NULL)::INT + (segment IS NULL)::INT
+           + (frustration_score IS NULL OR isnan(frustration_score))::INT
+           + (customer_status IS NULL)::INT + (recorded_at IS NULL)::INT)::BIGINT AS missing_values,
+       (count(*) - (SELECT count(*) FROM d))::BIGINT AS duplicates,
+       count_if(NOT isnan(frustration_score) AND (frustration_score < 0 OR frustration_score > 100))::BIGINT
+           AS frustration_out_of_range,
+       (SELECT count_if(variants >= 2) FROM k)::BIGINT AS conflicting_keys,
+       count_if(recorded_at > CAST(analysis_date AS TIMESTAMP) + INTERVAL 14 DAY)::BIGINT AS late_rows
+FROM account_history"""

@@ -1,18 +1,91 @@
 """Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
 Each statement reads views named after the tables (``accounts``,
-``account_history``, ...) and returns exactly what the job of the same name
-returns.  Tests run both and compare.
+``account_history``, ``account_feed``) and returns exactly what the job of
+the same name returns with its default parameters.  Tests run both and
+compare.  Jobs whose result is set by model training, random draws or the
+Student-t quantile have no entry here; their tests check laws instead.
 """
 
 from __future__ import annotations
 
-from churnscope.operators import reports
+from churnscope.models import classify, features
+from churnscope.operators import accounts, aggregates, cohorts, history, quality, reports
+from churnscope.plans import refresh
 from churnscope.plans.etl import with_tables_sql
+from churnscope.sources import feed
+
+
+def _sub(sql: str) -> str:
+    """A statement as a subquery, so it may carry its own WITH clause."""
+    return "SELECT * FROM (" + sql + ")"
+
+
+def _latest(sql: str) -> str:
+    """A statement over ``latest`` (history reduced to one row per customer and day)."""
+    return "WITH " + history.LATEST_SQL + "\n" + _sub(sql)
 
 
 def reference_sql() -> dict[str, str]:
+    p = with_tables_sql
+    feed_typed = "feed_typed AS (" + feed.FEED_TYPED_SQL + ")"
     return {
-        "intervention_candidates": with_tables_sql(reports.INTERVENTION_CANDIDATES_SQL),
-        "top_at_risk": with_tables_sql(reports.TOP_AT_RISK_SQL),
+        "customer_etl": p("SELECT * FROM processed"),
+        "write_csv": p("SELECT * FROM processed"),
+        "export_snapshot": p("SELECT * FROM processed"),
+        "feed_ingest": feed.FEED_TYPED_SQL,
+        "feed_stream_ingest": feed.FEED_TYPED_SQL,
+        "accounts_refresh": p(refresh.ACCOUNTS_REFRESH_SQL, feed_typed),
+        "history_latest_snapshot": _latest(history.HISTORY_LATEST_SNAPSHOT_SQL),
+        "monthly_trend": history.MONTHLY_TREND_SQL,
+        "monthly_trend_stream": history.MONTHLY_TREND_SQL,
+        "monthly_status_mix": _latest(history.MONTHLY_STATUS_MIX_SQL),
+        "status_transitions": _latest(history.STATUS_TRANSITIONS_SQL),
+        "customer_score_change": _latest(history.CUSTOMER_SCORE_CHANGE_SQL),
+        "monthly_kpis": _latest(history.MONTHLY_KPIS_SQL),
+        "segment_mismatch": p(_sub(history.SEGMENT_MISMATCH_SQL), history.LATEST_SQL),
+        "read_result_table": p(reports.RECOMMENDATIONS_SQL),
+        "drop_incomplete": quality.DROP_INCOMPLETE_SQL,
+        "check_unique_key": quality.CHECK_UNIQUE_KEY_SQL,
+        "check_score_range": quality.CHECK_SCORE_RANGE_SQL,
+        "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
+        "history_quality_report": quality.HISTORY_QUALITY_REPORT_SQL,
+        "frustration_score": p(accounts.FRUSTRATION_SCORE_SQL),
+        "churn_risk_label": p(accounts.CHURN_RISK_LABEL_SQL),
+        "derived_features": p(accounts.DERIVED_FEATURES_SQL),
+        "high_value_flag": p(accounts.HIGH_VALUE_FLAG_SQL),
+        "initial_status": p(accounts.INITIAL_STATUS_SQL),
+        "primary_issues": p(accounts.PRIMARY_ISSUES_SQL),
+        "action_plan": p(accounts.ACTION_PLAN_SQL),
+        "priority_score": p(accounts.PRIORITY_SCORE_SQL),
+        "tenure_bucket": p(accounts.TENURE_BUCKET_SQL),
+        "label_agreement": p(accounts.LABEL_AGREEMENT_SQL),
+        "churn_risk_tiers": p(reports.CHURN_RISK_TIERS_SQL),
+        "health_scorecard": p(reports.HEALTH_SCORECARD_SQL),
+        "top_at_risk": p(reports.TOP_AT_RISK_SQL),
+        "intervention_candidates": p(reports.INTERVENTION_CANDIDATES_SQL),
+        "recommendations": p(reports.RECOMMENDATIONS_SQL),
+        "cohort_recommendations": p(reports.recommendations_sql(20)),
+        "filter_cohort": p(cohorts.FILTER_COHORT_SQL),
+        "search_customers": p(cohorts.SEARCH_CUSTOMERS_SQL),
+        "scatter_points": p(cohorts.SCATTER_POINTS_SQL),
+        "customer_details": p(cohorts.CUSTOMER_DETAILS_SQL),
+        "cohort_kpis": p(cohorts.COHORT_KPIS_SQL),
+        "filter_domains": p(cohorts.FILTER_DOMAINS_SQL),
+        "kpis": p(aggregates.KPIS_SQL),
+        "segment_analysis": p(_sub(aggregates.SEGMENT_ANALYSIS_SQL)),
+        "segment_churn": p(_sub(aggregates.SEGMENT_CHURN_SQL)),
+        "support_by_segment": p(aggregates.SUPPORT_BY_SEGMENT_SQL),
+        "status_crosstab": p(aggregates.STATUS_CROSSTAB_SQL),
+        "status_crosstab_pct": p(aggregates.STATUS_CROSSTAB_PCT_SQL),
+        "tenure_analysis": p(_sub(aggregates.TENURE_ANALYSIS_SQL)),
+        "tenure_segment_matrix": p(_sub(aggregates.TENURE_SEGMENT_MATRIX_SQL)),
+        "score_histogram": p(_sub(aggregates.SCORE_HISTOGRAM_SQL)),
+        "box_stats": p(_sub(aggregates.BOX_STATS_SQL)),
+        "mrr_trend_line": p(aggregates.MRR_TREND_LINE_SQL),
+        "revenue_at_risk_by_tier": p(_sub(aggregates.REVENUE_AT_RISK_BY_TIER_SQL)),
+        "scorecard_summary": p(_sub(aggregates.SCORECARD_SUMMARY_SQL)),
+        "prepare_features": p(_sub(features.PREPARE_FEATURES_SQL)),
+        "standardize": p(_sub(features.STANDARDIZE_SQL)),
+        "encode_labels": p(classify.ENCODE_LABELS_SQL),
     }
