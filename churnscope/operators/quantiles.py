@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
+DEFAULT_ACCURACY = 10_000
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,14 +45,12 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     """Exact interpolated quantiles of ``value_col`` per group.
 
     NULL and NaN are ignored; infinities count.  Returns one row per group
-    with ``n`` and one column ``q0, q1, ...`` per entry of ``probs`` (NULL
-    for an empty group, which then has no row at all).
+    with ``n`` and one column ``q0, q1, ...`` per entry of ``probs`` (a group
+    with no values has no row).
     """
     group_cols = list(group_cols)
-    gkey = group_cols or ["_all"]
+    gkey = group_cols
     vals = _values(df, value_col, group_cols)
-    if not group_cols:
-        vals = vals.withColumn("_all", F.lit(0))
 
     delta = 4.0 / accuracy
     edges = []
@@ -62,6 +60,8 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
         F.count("_v").alias("n"),
         F.percentile_approx("_v", edges, accuracy).alias("_edges"))
 
+    # One row per (group, quantile): the wanted ranks and a value bracket
+    # that holds them.  Small groups use their whole range.
     small = F.col("n") <= F.lit(accuracy)
     rows = []
     for i, p in enumerate(probs):
@@ -78,34 +78,35 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                      .select(*gkey, "n", "b.*"))
 
     # One pass over the data: rows below the bracket collapse to one count per
-    # (group, quantile); rows inside it collapse to one count per value.
-    joined = _join_on(vals, brackets.select(*gkey, "pi", "lo", "hi"), gkey)
+    # (group, quantile), rows inside it to one count per distinct value.  The
+    # rank columns ride along as grouping keys (they are fixed per quantile).
+    # Each row is paired with its quantile index first, so the bracket join is
+    # an equi-join on (group, index) and the small bracket table is the side
+    # that gets broadcast.
+    per_q = vals.select(*gkey, "_v", F.explode(F.array(*[F.lit(i) for i in range(len(probs))])).alias("pi"))
+    joined = _join_on(per_q, brackets, gkey + ["pi"])
+    rank_cols = ["pi", "n", "k_lo", "k_hi", "frac"]
     tagged = (joined.where(F.col("_v") <= F.col("hi"))
-                    .select(*gkey, "pi", (F.col("_v") < F.col("lo")).alias("_below"),
+                    .select(*gkey, *rank_cols, (F.col("_v") < F.col("lo")).alias("_below"),
                             F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_x")))
-    counts = tagged.groupBy(*gkey, "pi", "_below", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    counts = tagged.groupBy(*gkey, *rank_cols, "_below", "_x").agg(F.count(F.lit(1)).alias("_c"))
 
     w = (Window.partitionBy(*gkey, "pi")
                .orderBy(F.col("_below").desc(), F.col("_x").asc())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = counts.withColumn("_cum", F.sum("_c").over(w))
-    cum = _join_on(cum, brackets.select(*gkey, "pi", "k_lo", "k_hi", "frac"), gkey + ["pi"])
     start = F.col("_cum") - F.col("_c")
     inside = ~F.col("_below")
-    picked = cum.groupBy(*gkey, "pi").agg(
+    picked = cum.groupBy(*gkey, *rank_cols).agg(
         F.max(F.when(inside & (start <= F.col("k_lo")) & (F.col("k_lo") < F.col("_cum")),
                      F.col("_x"))).alias("_a"),
         F.max(F.when(inside & (start <= F.col("k_hi")) & (F.col("k_hi") < F.col("_cum")),
-                     F.col("_x"))).alias("_b"),
-        F.first("frac").alias("frac"))
+                     F.col("_x"))).alias("_b"))
     a, b, frac = F.col("_a"), F.col("_b"), F.col("frac")
     value = F.when((frac == 0) | (a == b), a).otherwise(a + (b - a) * frac)
-    out = picked.groupBy(*gkey).pivot("pi", list(range(len(probs)))).agg(F.first(value))
-    for i in range(len(probs)):
-        out = out.withColumnRenamed(str(i), f"q{i}")
-    out = _join_on(out, stats.select(*gkey, "n"), gkey) \
-        .select(*gkey, "n", *[f"q{i}" for i in range(len(probs))])
-    return out.drop("_all") if not group_cols else out
+    out = picked.groupBy(*gkey, "n").agg(
+        *[F.max(F.when(F.col("pi") == i, value)).alias(f"q{i}") for i in range(len(probs))])
+    return out
 
 
 def approx_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],

@@ -56,6 +56,12 @@ _PROCESSED: dict[tuple[str, str], str] = {}
 _LOCK = threading.Lock()
 
 
+def register_processed(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Make ``path`` (written by ``customer_etl``) the processed table for ``tables_dir``."""
+    with _LOCK:
+        _PROCESSED[(spark.sparkContext.applicationId, tables_dir.rstrip("/"))] = path
+
+
 def processed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table for a tables folder, built once per application.
 

@@ -274,8 +274,14 @@ def approx_history_customers_job(spark, tables_dir):
 # run folder under the session's checkpoint root and returns what it wrote.
 
 def customer_etl_job(spark, tables_dir):
-    """Clean, validate, score and write the processed customer table."""
-    return etl.customer_etl(tables.accounts(spark, tables_dir), run_folder(spark, "customer_etl"))
+    """Clean, validate, score and write the processed customer table.
+
+    The written table becomes the processed table later reports read.
+    """
+    path = run_folder(spark, "customer_etl")
+    out = etl.customer_etl(tables.accounts(spark, tables_dir), path)
+    etl.register_processed(spark, tables_dir, path)
+    return out
 
 
 def feed_ingest_job(spark, tables_dir):
