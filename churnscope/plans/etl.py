@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnscope import schema
 from churnscope.operators import enrich, quality
-from churnscope.session import run_folder
+from churnscope.session import checkpoint_root, run_folder
 from churnscope.sources import tables
 
 
@@ -42,9 +42,13 @@ def customer_etl(accounts: DataFrame, output_path: str | None = None) -> DataFra
     ``output_path`` the table is written there as Parquet (replacing what
     is there) and the written table is returned, cutting the lineage.
     """
-    cleaned = clean_accounts(accounts)
-    scored = enrich.with_frustration_score(cleaned)
-    quality.validate_processed(scored)
+    spark = accounts.sparkSession
+    checkpoint_root(spark)
+    # The cleaned snapshot is materialised once (a reliable checkpoint in the
+    # shared checkpoint folder), so the de-duplication shuffle runs once and
+    # validation, the percentile and the write all read the stored rows.
+    cleaned = enrich.with_frustration_score(clean_accounts(accounts)).checkpoint()
+    quality.validate_processed(cleaned)
     processed = score_accounts(cleaned)
     if output_path is None:
         return processed

@@ -17,6 +17,7 @@ from churnscope.operators import aggregates, cohorts, history, quality, reports
 from churnscope.models import classify, features, split
 from churnscope.plans import etl, modeling, refresh
 from churnscope.plans.etl import processed_table
+from churnscope.plans.history_tables import latest_history_table, register_latest_history
 from churnscope.session import run_folder
 from churnscope.sources import csv_io, feed, snapshot, tables
 
@@ -231,11 +232,15 @@ def cohort_recommendations_job(spark, tables_dir):
 # Account history.
 
 def _latest(spark, tables_dir):
-    return history.history_latest_snapshot(tables.account_history(spark, tables_dir))
+    return latest_history_table(spark, tables_dir)
 
 
 def history_latest_snapshot_job(spark, tables_dir):
-    return _latest(spark, tables_dir)
+    """Reduce history to the latest record per customer and day, and write it."""
+    path = f"{run_folder(spark, 'history_latest')}/latest"
+    history.history_latest_snapshot(tables.account_history(spark, tables_dir)).write.parquet(path)
+    register_latest_history(spark, tables_dir, path)
+    return spark.read.parquet(path)
 
 
 def monthly_trend_job(spark, tables_dir):
@@ -328,9 +333,9 @@ def export_snapshot_job(spark, tables_dir):
 
 # Models.  Fitted once per application and tables folder, then shared.
 
-def _models(spark, tables_dir):
+def _models(spark, tables_dir, logistic=False):
     processed = processed_table(spark, tables_dir)
-    workdir, bundle = modeling.fitted_models(spark, tables_dir, processed)
+    workdir, bundle = modeling.fitted_models(spark, tables_dir, processed, logistic=logistic)
     return processed, workdir, bundle
 
 
@@ -377,7 +382,7 @@ def random_forest_job(spark, tables_dir):
 
 def logistic_regression_job(spark, tables_dir):
     """Coefficients of the multinomial logistic regression."""
-    _, _, bundle = _models(spark, tables_dir)
+    _, _, bundle = _models(spark, tables_dir, logistic=True)
     return classify.logistic_coefficients(spark, bundle.logistic, bundle.labels)
 
 
@@ -397,7 +402,7 @@ def score_customers_job(spark, tables_dir):
 
 def model_roundtrip_job(spark, tables_dir):
     """Save every model, reload in a new session and score again."""
-    processed, _, bundle = _models(spark, tables_dir)
+    processed, _, bundle = _models(spark, tables_dir, logistic=True)
     path = f"{run_folder(spark, 'model_roundtrip')}/bundle"
     bundle.save(spark, path)
     other = spark.newSession()
