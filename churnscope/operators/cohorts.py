@@ -53,7 +53,7 @@ def id_matches(term: str) -> Column:
     """Case-insensitive Java regular expression found anywhere in customer_id."""
     if not term:
         return F.lit(True)
-    return F.coalesce(F.col("customer_id").rlike(F.lit("(?i)" + term)), F.lit(False))
+    return F.coalesce(F.col("customer_id").rlike("(?i)" + term), F.lit(False))
 
 
 def search_customers(processed: DataFrame, cohort: Cohort = Cohort(), term: str = "") -> DataFrame:
