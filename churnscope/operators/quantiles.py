@@ -21,6 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+# Groups up to this many values use Spark's exact ``percentile`` directly: its
+# buffer (one entry per distinct value) stays within a few tens of megabytes.
+SMALL_GROUP_LIMIT = 1_000_000
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,16 +44,26 @@ def _values(df: DataFrame, value_col: str, group_cols: Sequence[str]) -> DataFra
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    group_cols: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
+                    small_group_limit: int = SMALL_GROUP_LIMIT) -> DataFrame:
     """Exact interpolated quantiles of ``value_col`` per group.
 
     NULL and NaN are ignored; infinities count.  Returns one row per group
     with ``n`` and one column ``q0, q1, ...`` per entry of ``probs`` (a group
-    with no values has no row).
+    with no values has no row).  A first, cheap pass finds the largest group;
+    when no group exceeds ``small_group_limit`` values, Spark's exact
+    ``percentile`` answers in one aggregate, otherwise the bracketed plan runs.
     """
     group_cols = list(group_cols)
     gkey = group_cols
     vals = _values(df, value_col, group_cols)
+    if small_group_limit > 0:
+        largest = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+        if largest is None or largest <= small_group_limit:
+            return vals.groupBy(*group_cols).agg(
+                F.count("_v").alias("n"),
+                *[F.percentile("_v", float(p)).alias(f"q{i}") for i, p in enumerate(probs)]
+            ).where(F.col("n") > 0)
 
     delta = 4.0 / accuracy
     edges = []

@@ -10,8 +10,8 @@ def _numpy_q(values, p):
     return float(np.percentile(np.asarray(values, dtype=float), p * 100, method="linear"))
 
 
-@pytest.mark.parametrize("accuracy", [10_000, 50])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("accuracy,limit", [(10_000, 1_000_000), (10_000, 0), (50, 0)])
+def test_exact_quantiles_match_numpy(spark, accuracy, limit):
     rng = np.random.default_rng(7)
     rows = []
     groups = {"a": rng.normal(size=900), "b": rng.integers(0, 5, size=700).astype(float),
@@ -21,24 +21,28 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
     rows += [("a", None), ("b", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.8, 1.0]
-    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"], accuracy=accuracy).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"], accuracy=accuracy,
+                                               small_group_limit=limit).collect()}
     for g, vals in groups.items():
         assert got[g]["n"] == len(vals)
         for i, p in enumerate(probs):
             assert got[g][f"q{i}"] == pytest.approx(_numpy_q(vals, p), rel=1e-12, abs=1e-12)
 
 
-def test_global_quantile_and_infinity(spark):
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+def test_global_quantile_and_infinity(spark, limit):
     df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0, float("inf"), float("nan"), None]], "v double")
-    row = exact_quantiles(df, "v", [0.5, 0.8]).first()
+    row = exact_quantiles(df, "v", [0.5, 0.8], small_group_limit=limit).first()
     assert row["n"] == 4 and row["q0"] == 2.5 and row["q1"] == float("inf")
-    row = exact_quantiles(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double"), "v", [0.8]).first()
+    row = exact_quantiles(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double"), "v", [0.8],
+                          small_group_limit=limit).first()
     assert row["q0"] == pytest.approx(5.8)
 
 
-def test_empty_input_has_no_rows(spark):
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+def test_empty_input_has_no_rows(spark, limit):
     df = spark.createDataFrame([(None,)], "v double")
-    assert exact_quantiles(df, "v", [0.5]).count() == 0
+    assert exact_quantiles(df, "v", [0.5], small_group_limit=limit).count() == 0
 
 
 def test_heavy_tie_group_is_exact(spark):
@@ -46,7 +50,7 @@ def test_heavy_tie_group_is_exact(spark):
     vals = [7.0] * 400 + [float(i) for i in range(800)]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     probs = [0.2, 0.5, 0.9]
-    row = exact_quantiles(df, "v", probs, accuracy=50).first()
+    row = exact_quantiles(df, "v", probs, accuracy=50, small_group_limit=0).first()
     for i, p in enumerate(probs):
         assert row[f"q{i}"] == pytest.approx(_numpy_q(vals, p))
 
