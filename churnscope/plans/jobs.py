@@ -438,3 +438,17 @@ def synthetic_customers_job(spark, tables_dir):
     n = tables.accounts(spark, tables_dir).select("customer_id").distinct().count()
     return synthetic.synthetic_customers(spark, tables.read_table(spark, tables_dir, "segment_plans"),
                                          tables.read_table(spark, tables_dir, "region_plans"), n=n)
+
+
+def full_pipeline_job(spark, tables_dir):
+    """Run the whole pipeline; returns the KPIs on the model-based final status."""
+    from churnscope.plans import pipeline
+    return pipeline.run_full_pipeline(spark, tables_dir).kpis
+
+
+def read_customers_job(spark, tables_dir):
+    """Write the processed table as the fallback CSV and read it back as the drill-down input."""
+    processed = processed_table(spark, tables_dir)
+    root = run_folder(spark, "read_customers")
+    csv_io.write_csv(processed.drop("customer_status"), f"{root}/processed")
+    return csv_io.read_customers(spark, f"{root}/scored", f"{root}/processed", processed.schema)
