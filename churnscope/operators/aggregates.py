@@ -14,7 +14,8 @@ from churnscope.functions import rules
 from churnscope.functions.numeric import (round_half_even, round_half_even_sql, round_half_up,
                                           round_half_up_sql)
 from churnscope.functions.stats import student_t_quantile
-from churnscope.operators.quantiles import exact_quantiles, approx_quantiles
+from churnscope.operators.joins import bounded_broadcast
+from churnscope.operators.quantiles import approx_quantiles, exact_quantiles
 from churnscope.schema import AT_RISK, FRUSTRATED, HEALTHY, TENURE_BANDS
 
 def _at_risk():
@@ -207,9 +208,11 @@ def _box_from_quartiles(long: DataFrame, quart: DataFrame) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select("measure", "group_value", "q1", "median", "q3",
                           (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
-    # Quartiles are one row per (measure, group); the join sends each data row
-    # to its group's fences (broadcast by the adaptive planner when small).
-    j = long.join(fences, ["measure", "group_value"], "inner")
+    # Quartiles are one row per (measure, group); each data row meets its
+    # group's fences through a size-checked broadcast.
+    f = bounded_broadcast(fences)
+    j = long.join(f, long["measure"].eqNullSafe(f["measure"]) & long["group_value"].eqNullSafe(f["group_value"]),
+                  "inner").select(long["measure"], long["group_value"], "value", "q1", "median", "q3", "_lf", "_uf")
     v = F.col("value")
     # Whiskers are the extreme values inside the fences, so a value lies
     # outside [lower_whisker, upper_whisker] exactly when it is outside the fences.

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.operators.joins import bounded_broadcast
+
 DEFAULT_ACCURACY = 10_000
 # Groups up to this many values use Spark's exact ``percentile`` directly: its
 # buffer (one entry per distinct value) stays within a few tens of megabytes.
@@ -97,7 +99,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     # an equi-join on (group, index) and the small bracket table is the side
     # that gets broadcast.
     per_q = vals.select(*gkey, "_v", F.explode(F.array(*[F.lit(i) for i in range(len(probs))])).alias("pi"))
-    joined = _join_on(per_q, brackets, gkey + ["pi"])
+    joined = _join_on(per_q, bounded_broadcast(brackets), gkey + ["pi"])
     rank_cols = ["pi", "n", "k_lo", "k_hi", "frac"]
     tagged = (joined.where(F.col("_v") <= F.col("hi"))
                     .select(*gkey, *rank_cols, (F.col("_v") < F.col("lo")).alias("_below"),
