@@ -441,9 +441,13 @@ def synthetic_customers_job(spark, tables_dir):
 
 
 def full_pipeline_job(spark, tables_dir):
-    """Run the whole pipeline; returns the KPIs on the model-based final status."""
+    """Run the whole pipeline; returns the KPIs on the model-based final status.
+
+    The session's processed table and fitted models are reused when present.
+    """
     from churnscope.plans import pipeline
-    return pipeline.run_full_pipeline(spark, tables_dir).kpis
+    processed, _, bundle = _models(spark, tables_dir, logistic=True)
+    return pipeline.run_full_pipeline(spark, tables_dir, processed=processed, bundle=bundle).kpis
 
 
 def read_customers_job(spark, tables_dir):

@@ -41,15 +41,19 @@ def with_final_status(processed: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def run_full_pipeline(spark: SparkSession, tables_dir: str, output_root: str | None = None,
-                      positive_class: str = "High Risk") -> PipelineResult:
+                      positive_class: str = "High Risk", processed: DataFrame | None = None,
+                      bundle: modeling.ModelBundle | None = None) -> PipelineResult:
+    """Run every stage; an already written processed table and fitted models may be passed in."""
     root = output_root or run_folder(spark, "pipeline")
-    processed = etl.customer_etl(tables.accounts(spark, tables_dir), f"{root}/processed")
-    workdir = f"{root}/models"
-    try:
-        bundle = modeling.fit_models(processed, workdir, logistic=True)
-    except Exception:   # supervised training is optional; keep the anomaly model
-        log.exception("supervised training failed; continuing with the anomaly model only")
-        bundle = modeling.fit_models(processed, f"{workdir}-anomaly-only", supervised=False)
+    if processed is None:
+        processed = etl.customer_etl(tables.accounts(spark, tables_dir), f"{root}/processed")
+    if bundle is None:
+        workdir = f"{root}/models"
+        try:
+            bundle = modeling.fit_models(processed, workdir, logistic=True)
+        except Exception:   # supervised training is optional; keep the anomaly model
+            log.exception("supervised training failed; continuing with the anomaly model only")
+            bundle = modeling.fit_models(processed, f"{workdir}-anomaly-only", supervised=False)
     scores = bundle.score(processed, positive_class=positive_class)
     scored = with_final_status(processed, scores)
     scored.write.mode("errorifexists").parquet(f"{root}/scored")
