@@ -456,3 +456,8 @@ def read_customers_job(spark, tables_dir):
     root = run_folder(spark, "read_customers")
     csv_io.write_csv(processed.drop("customer_status"), f"{root}/processed")
     return csv_io.read_customers(spark, f"{root}/scored", f"{root}/processed", processed.schema)
+
+
+def feed_quarantine_report_job(spark, tables_dir):
+    """Quarantined CRM lines per export file and failing column, with their share of the file."""
+    return feed.quarantine_report(feed.parse_feed(tables.account_feed(spark, tables_dir)))

@@ -35,6 +35,7 @@ def reference_sql() -> dict[str, str]:
         "export_snapshot": p("SELECT * FROM processed"),
         "feed_ingest": feed.FEED_TYPED_SQL,
         "feed_stream_ingest": feed.FEED_TYPED_SQL,
+        "feed_quarantine_report": feed.FEED_QUARANTINE_REPORT_SQL,
         "accounts_refresh": p(refresh.ACCOUNTS_REFRESH_SQL, feed_typed),
         "history_latest_snapshot": _latest(history.HISTORY_LATEST_SNAPSHOT_SQL),
         "monthly_trend": history.MONTHLY_TREND_SQL,
