@@ -1,16 +1,16 @@
 """Exact and approximate quantiles that stay distributed at any table size.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which does not survive a group of billions of rows.
-``exact_quantiles`` instead brackets each wanted rank with
-``percentile_approx`` (whose rank error is at most n / accuracy), keeps only
-the values inside the bracket, counts them per distinct value (a partial
-aggregate, so a value held by a third of all rows costs one row), and walks
-the cumulative counts of that small remainder.  Groups with at most
-``accuracy`` values skip the bracket and resolve over all their distinct
-values directly.  The result is the linear interpolation between order
-statistics at position p x (n - 1), as pandas, NumPy and DuckDB's
-``quantile_cont`` define it.
+aggregation buffer.  That is fine up to about a million values per group
+(``SMALL_GROUP_LIMIT``), and ``exact_quantiles`` uses it then, after one
+cheap counting pass.  Larger groups would not survive it, so the rank is
+bracketed with ``percentile_approx`` (rank error at most n / accuracy), only
+the values inside the bracket are kept and counted per distinct value (a
+partial aggregate, so a value held by a third of all rows costs one row),
+and the cumulative counts of that small remainder are walked.  Either way
+the result is the linear interpolation between order statistics at
+position p x (n - 1), as pandas, NumPy and DuckDB's ``quantile_cont``
+define it.
 """
 
 from __future__ import annotations
@@ -56,13 +56,12 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     when no group exceeds ``small_group_limit`` values, Spark's exact
     ``percentile`` answers in one aggregate, otherwise the bracketed plan runs.
     """
-    group_cols = list(group_cols)
-    gkey = group_cols
-    vals = _values(df, value_col, group_cols)
+    gkey = list(group_cols)
+    vals = _values(df, value_col, gkey)
     if small_group_limit > 0:
-        largest = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+        largest = vals.groupBy(*gkey).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
         if largest is None or largest <= small_group_limit:
-            return vals.groupBy(*group_cols).agg(
+            return vals.groupBy(*gkey).agg(
                 F.count("_v").alias("n"),
                 *[F.percentile("_v", float(p)).alias(f"q{i}") for i, p in enumerate(probs)]
             ).where(F.col("n") > 0)
