@@ -121,11 +121,20 @@ def filter_domains(processed: DataFrame) -> DataFrame:
         F.col("mrr_max").cast("long").alias("mrr_max_int"))
 
 
-def scatter_points(processed: DataFrame) -> DataFrame:
-    """One plotting point per customer for the score / revenue / support scatter views."""
-    return processed.select("customer_id", "segment", "customer_status", "tenure_months",
-                            "frustration_score", "mrr", "support_tickets_3m",
-                            "avg_resolution_time_hours")
+def scatter_points(processed: DataFrame, fraction: float | None = None, seed: int = 42) -> DataFrame:
+    """One plotting point per customer for the score / revenue / support scatter views.
+
+    Every customer by default.  For very large tables a chart can ask for a
+    ``fraction``: customers are kept by a seeded hash of their id, so the
+    same customers appear on every run and every cluster layout.
+    """
+    out = processed.select("customer_id", "segment", "customer_status", "tenure_months",
+                           "frustration_score", "mrr", "support_tickets_3m",
+                           "avg_resolution_time_hours")
+    if fraction is None:
+        return out
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(f"scatter:{seed}"), F.col("customer_id")), 11) / float(2 ** 53)
+    return out.where(u < float(fraction))
 
 
 def cohort_recommendations(recs: DataFrame, processed: DataFrame, cohort: Cohort = Cohort(),

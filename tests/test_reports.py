@@ -81,3 +81,25 @@ def test_scored_customers_follow_the_status_rule(spark, small_tables):
         want = ("At Risk" if (p > 0.7 or s > 70 or a == 1) else
                 "Frustrated" if (p > 0.4 or s > 40) else "Healthy")
         assert r["customer_status"] == want
+
+
+def test_scatter_sample_is_repeatable_subset(spark, small_tables):
+    processed = etl.processed_table(spark, small_tables)
+    everyone = cohorts.scatter_points(processed)
+    half = cohorts.scatter_points(processed, fraction=0.5)
+    again = cohorts.scatter_points(processed.repartition(3), fraction=0.5)
+    assert sorted(half.collect()) == sorted(again.collect())
+    assert half.exceptAll(everyone).count() == 0
+    assert 0.3 < half.count() / everyone.count() < 0.7
+
+
+def test_export_writes_the_whole_filtered_cohort(spark, small_tables, scratch_dir):
+    from datetime import datetime
+    from churnscope.sources import csv_io
+    processed = etl.processed_table(spark, small_tables)
+    cohort = cohorts.Cohort(segment="SMB", status="Frustrated")
+    rows = cohorts.filter_cohort(processed, cohort)
+    path = csv_io.export_snapshot(rows, scratch_dir, "cohort.export.csv", datetime(2026, 6, 30, 23, 59, 1))
+    assert path.endswith("/cohort.export_20260630_235901")
+    back = csv_io.read_csv(spark, path, processed.schema)
+    assert sorted(back.collect()) == sorted(rows.collect())
