@@ -22,65 +22,74 @@ from churnscope.session import run_folder
 from churnscope.sources import csv_io, feed, snapshot, tables
 
 
-def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.base_accounts(tables.accounts(spark, tables_dir))
+def _base(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The de-duplicated snapshot, restricted to ``columns`` when given."""
+    return tables.base_accounts(tables.accounts(spark, tables_dir), list(columns) if columns else None)
+
+
+# Inputs of the frustration score.
+_SCORE_INPUTS = ("support_tickets_3m", "avg_resolution_time_hours", "days_since_last_login",
+                 "feature_adoption_score", "late_payments_6m")
 
 
 # Per-account rules over the base snapshot.
 
 def frustration_score_job(spark, tables_dir):
     """Frustration score per account."""
-    return acct.frustration_scores(_base(spark, tables_dir))
+    return acct.frustration_scores(_base(spark, tables_dir, *_SCORE_INPUTS))
 
 
 def churn_risk_label_job(spark, tables_dir):
     """Rule-based churn risk label per account."""
-    return acct.churn_risk_labels(_base(spark, tables_dir))
+    return acct.churn_risk_labels(_base(spark, tables_dir, *_SCORE_INPUTS, "tenure_months"))
 
 
 def derived_features_job(spark, tables_dir):
     """Revenue per tenure month, tickets per month and engagement ratio per account."""
-    return acct.derived_features(_base(spark, tables_dir))
+    return acct.derived_features(_base(
+        spark, tables_dir, "mrr", "tenure_months", "support_tickets_3m", "login_frequency_weekly",
+        "email_engagement_rate"))
 
 
 def high_value_flag_job(spark, tables_dir):
     """Accounts strictly above the exact 80th percentile of revenue."""
-    return acct.high_value_flags(_base(spark, tables_dir))
+    return acct.high_value_flags(_base(spark, tables_dir, "mrr"))
 
 
 def approx_high_value_flag_job(spark, tables_dir):
     """High-revenue flag against an approximate 80th percentile."""
-    return acct.approx_high_value_flags(_base(spark, tables_dir))
+    return acct.approx_high_value_flags(_base(spark, tables_dir, "mrr"))
 
 
 def initial_status_job(spark, tables_dir):
     """Healthy / Frustrated / At Risk from the score alone."""
-    return acct.initial_statuses(_base(spark, tables_dir))
+    return acct.initial_statuses(_base(spark, tables_dir, *_SCORE_INPUTS))
 
 
 def primary_issues_job(spark, tables_dir):
     """Main problems per account against table-wide support percentiles."""
-    return acct.primary_issues(_base(spark, tables_dir))
+    return acct.primary_issues(_base(spark, tables_dir, *_SCORE_INPUTS))
 
 
 def action_plan_job(spark, tables_dir):
     """Recommended actions per account."""
-    return acct.action_plans(_base(spark, tables_dir))
+    return acct.action_plans(_base(
+        spark, tables_dir, "support_tickets_3m", "feature_adoption_score", "days_since_last_login", "mrr"))
 
 
 def priority_score_job(spark, tables_dir):
     """Intervention urgency per account."""
-    return acct.priority_scores(_base(spark, tables_dir))
+    return acct.priority_scores(_base(spark, tables_dir, *_SCORE_INPUTS, "mrr", "tenure_months"))
 
 
 def tenure_bucket_job(spark, tables_dir):
     """Tenure band per account."""
-    return acct.tenure_buckets(_base(spark, tables_dir))
+    return acct.tenure_buckets(_base(spark, tables_dir, "tenure_months"))
 
 
 def label_agreement_job(spark, tables_dir):
     """Recorded vs rule risk labels: the size of label noise."""
-    return acct.label_agreement(_base(spark, tables_dir))
+    return acct.label_agreement(_base(spark, tables_dir, *_SCORE_INPUTS, "tenure_months", "churn_risk_label"))
 
 
 # Quality checks and reports.
@@ -264,7 +273,7 @@ def monthly_kpis_job(spark, tables_dir):
 
 
 def segment_mismatch_job(spark, tables_dir):
-    return history.segment_mismatch(_base(spark, tables_dir), _latest(spark, tables_dir))
+    return history.segment_mismatch(_base(spark, tables_dir, "segment"), _latest(spark, tables_dir))
 
 
 def approx_score_quantiles_job(spark, tables_dir):

@@ -29,8 +29,17 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
-def base_accounts(accounts: DataFrame) -> DataFrame:
-    """The account snapshot with exact repeated rows counted once and NaN as NULL."""
+def base_accounts(accounts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The account snapshot with exact repeated rows counted once and NaN as NULL.
+
+    Rows that share a customer_id are copies of each other, so when a job
+    needs only some ``columns`` the snapshot is projected first and the
+    de-duplication runs on those columns: the scan reads and the shuffle
+    moves only what the job uses.
+    """
+    if columns is not None:
+        keep = ["customer_id"] + [c for c in columns if c != "customer_id"]
+        accounts = accounts.select(*keep)
     return nan_to_null(accounts).distinct()
 
 

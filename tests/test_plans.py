@@ -41,3 +41,11 @@ def test_projection_is_pruned_at_the_scan(spark, small_tables):
     df = jobs.kpis_job(spark, small_tables)
     plan = _plan(df)
     assert "region" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name,absent", [("frustration_score", "region"), ("tenure_bucket", "mrr"),
+                                         ("segment_mismatch", "email_engagement_rate")])
+def test_per_account_jobs_read_only_their_columns(spark, small_tables, name, absent):
+    df = getattr(jobs, name + "_job")(spark, small_tables)
+    schemas = [s.split("\n")[0] for s in _plan(df).split("ReadSchema:")[1:]]
+    assert schemas and all(absent not in s for s in schemas)
