@@ -24,7 +24,7 @@ INPUT_COLUMNS = [
 ]
 INPUT_NAMES = [name for name, _ in INPUT_COLUMNS]
 
-# The eleven numeric signals of an account, in snapshot order.
+# The ten numeric signals of an account, in snapshot order.
 NUMERIC_FIELDS = INPUT_COLUMNS[3:]
 NUMERIC_NAMES = [name for name, _ in NUMERIC_FIELDS]
 

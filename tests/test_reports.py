@@ -103,3 +103,20 @@ def test_export_writes_the_whole_filtered_cohort(spark, small_tables, scratch_di
     assert path.endswith("/cohort.export_20260630_235901")
     back = csv_io.read_csv(spark, path, processed.schema)
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+@pytest.mark.parametrize("name", ["kpis", "segment_analysis", "segment_churn", "support_by_segment",
+                                  "status_crosstab", "tenure_analysis", "score_histogram", "box_stats",
+                                  "mrr_trend_line", "filter_domains"])
+def test_results_do_not_depend_on_partitioning(spark, small_tables, name):
+    processed = etl.processed_table(spark, small_tables)
+    op = getattr(aggregates, name, None) or getattr(cohorts, name)
+    a = sorted(map(tuple, op(processed).collect()), key=str)
+    b = sorted(map(tuple, op(processed.repartition(7, "segment")).collect()), key=str)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert u == pytest.approx(v, rel=1e-9, abs=1e-9)
+            else:
+                assert u == v
