@@ -1,16 +1,19 @@
 """Continuous ingestion of CRM export files into typed rows and a quarantine.
 
-Two streaming queries read the same file source: one appends parsed lines
-to the typed table, the other appends unparsed lines to the quarantine.
-Each uses Spark's file sink, which commits every micro-batch atomically in
-its ``_spark_metadata`` log against the query's checkpoint, so a restart
-resumes from the saved offsets and neither loses nor repeats a line.
-Batch readers of the sink folders see committed files only.
+One streaming query parses each arriving line once and appends it, with its
+verdict (the first column that failed, or NULL), to a Parquet file sink.
+The file sink commits every micro-batch atomically in its
+``_spark_metadata`` log against the query's checkpoint, so a restart
+resumes from the saved offsets and neither loses nor repeats a line; batch
+readers of the sink see committed files only.  Typed rows and the
+quarantine are the two sides of the verdict, read back with a filter that
+Parquet pushes down.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,30 +29,27 @@ FEED_SCHEMA = T.StructType(
 
 def start_feed_stream(spark: SparkSession, source: str, output_root: str, checkpoint_root: str,
                       max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> list[StreamingQuery]:
-    """Start the typed and quarantine queries; returns both handles."""
+                      available_now: bool = True) -> StreamingQuery:
+    """Start the ingestion query; returns its handle."""
     parsed = feed.parse_feed(parquet_stream(spark, source, FEED_SCHEMA, max_files_per_trigger))
-    queries = []
-    for name, rows in (("typed", feed.typed_rows(parsed)), ("quarantine", feed.quarantine_rows(parsed))):
-        writer = (rows.writeStream.format("parquet").outputMode("append")
-                      .option("path", f"{output_root}/{name}")
-                      .option("checkpointLocation", f"{checkpoint_root}/{name}")
-                      )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
-    return queries
+    writer = (parsed.writeStream.format("parquet").outputMode("append")
+                    .option("path", f"{output_root}/lines")
+                    .option("checkpointLocation", f"{checkpoint_root}/lines"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def run_until_caught_up(spark: SparkSession, source: str, output_root: str, checkpoint_root: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Process everything available now (resuming from saved progress) and stop."""
-    for q in start_feed_stream(spark, source, output_root, checkpoint_root, max_files_per_trigger):
-        q.awaitTermination()
+    start_feed_stream(spark, source, output_root, checkpoint_root, max_files_per_trigger).awaitTermination()
 
 
 def read_typed(spark: SparkSession, output_root: str) -> DataFrame:
-    return spark.read.parquet(f"{output_root}/typed")
+    lines = spark.read.parquet(f"{output_root}/lines")
+    return lines.where(F.col("failed_column").isNull()).select(*feed.TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output_root: str) -> DataFrame:
-    return spark.read.parquet(f"{output_root}/quarantine")
+    lines = spark.read.parquet(f"{output_root}/lines")
+    return lines.where(F.col("failed_column").isNotNull()).select(*feed.QUARANTINE_COLUMNS)
