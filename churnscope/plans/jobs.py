@@ -122,14 +122,17 @@ def history_quality_report_job(spark, tables_dir):
 # Reports over the processed customer table.
 
 def churn_risk_tiers_job(spark, tables_dir):
+    """Every processed customer tiered High / Medium / Low by score and idle days, worst first."""
     return reports.churn_risk_tiers(processed_table(spark, tables_dir))
 
 
 def health_scorecard_job(spark, tables_dir):
+    """Health grade, engagement level and value tier per customer, Poor grades first."""
     return reports.health_scorecard(processed_table(spark, tables_dir))
 
 
 def top_at_risk_job(spark, tables_dir):
+    """The 100 most frustrated At Risk customers paying more than 500 a month."""
     return reports.top_at_risk(processed_table(spark, tables_dir))
 
 
@@ -139,100 +142,124 @@ def intervention_candidates_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def recommendations_job(spark, tables_dir):
+    """Issues, actions and priority for the first ten At Risk customers by id."""
     return reports.recommendations(processed_table(spark, tables_dir))
 
 
 def kpis_job(spark, tables_dir):
+    """The fifteen headline KPIs of customer health and revenue at risk."""
     return aggregates.kpis(processed_table(spark, tables_dir))
 
 
 def segment_analysis_job(spark, tables_dir):
+    """Per-segment frustration, revenue, tenure and at-risk share, rounded for the saved table."""
     return aggregates.segment_analysis(processed_table(spark, tables_dir))
 
 
 def segment_churn_job(spark, tables_dir):
+    """Segments ranked by At Risk share, with revenue at risk."""
     return aggregates.segment_churn(processed_table(spark, tables_dir))
 
 
 def support_by_segment_job(spark, tables_dir):
+    """Support load per segment and frustration at high and low ticket volume."""
     return aggregates.support_by_segment(processed_table(spark, tables_dir))
 
 
 def status_crosstab_job(spark, tables_dir):
+    """Customers per segment and status."""
     return aggregates.status_crosstab(processed_table(spark, tables_dir))
 
 
 def status_crosstab_pct_job(spark, tables_dir):
+    """Status shares within each segment, in percent."""
     return aggregates.status_crosstab_pct(processed_table(spark, tables_dir))
 
 
 def tenure_analysis_job(spark, tables_dir):
+    """Frustration, size and at-risk share for each of the five tenure bands."""
     return aggregates.tenure_analysis(processed_table(spark, tables_dir))
 
 
 def tenure_segment_matrix_job(spark, tables_dir):
+    """Segment x tenure band counts, at-risk share and mean frustration."""
     return aggregates.tenure_segment_matrix(processed_table(spark, tables_dir))
 
 
 def score_histogram_job(spark, tables_dir):
+    """Thirty-bin histogram of frustration scores with the mean."""
     return aggregates.score_histogram(processed_table(spark, tables_dir))
 
 
 def box_stats_job(spark, tables_dir):
+    """Exact quartiles, whiskers and outlier counts for the three box-plot views."""
     return aggregates.box_stats(processed_table(spark, tables_dir))
 
 
 def approx_box_stats_job(spark, tables_dir):
+    """Box-plot statistics from approximate quartiles, for very large tables."""
     return aggregates.approx_box_stats(processed_table(spark, tables_dir))
 
 
 def mrr_trend_line_job(spark, tables_dir):
+    """Least-squares line of revenue on frustration score."""
     return aggregates.mrr_trend_line(processed_table(spark, tables_dir))
 
 
 def confidence_interval_job(spark, tables_dir):
+    """Student-t 95% interval for the mean frustration score."""
     return aggregates.confidence_interval(processed_table(spark, tables_dir))
 
 
 def segment_confidence_intervals_job(spark, tables_dir):
+    """Student-t 95% interval of mean frustration per segment."""
     return aggregates.segment_confidence_intervals(processed_table(spark, tables_dir))
 
 
 def revenue_at_risk_by_tier_job(spark, tables_dir):
+    """Customers, revenue and share of segment revenue per churn risk tier."""
     return aggregates.revenue_at_risk_by_tier(reports.churn_risk_tiers(processed_table(spark, tables_dir)))
 
 
 def scorecard_summary_job(spark, tables_dir):
+    """Customers, revenue and mean frustration per grade, engagement and value tier."""
     return aggregates.scorecard_summary(reports.health_scorecard(processed_table(spark, tables_dir)))
 
 
 # Cohort drill-down with default filters (every customer).
 
 def filter_cohort_job(spark, tables_dir):
+    """The processed customers of the default cohort (every filter off)."""
     return cohorts.filter_cohort(processed_table(spark, tables_dir))
 
 
 def search_customers_job(spark, tables_dir):
+    """Search results for the default cohort and an empty term (every customer)."""
     return cohorts.search_customers(processed_table(spark, tables_dir))
 
 
 def customer_details_job(spark, tables_dir):
+    """The 100 customers of the default cohort with the highest frustration."""
     return cohorts.customer_details(processed_table(spark, tables_dir))
 
 
 def cohort_kpis_job(spark, tables_dir):
+    """Headline numbers of the default cohort and their difference from the whole base."""
     return cohorts.cohort_kpis(processed_table(spark, tables_dir))
 
 
 def filter_domains_job(spark, tables_dir):
+    """Values offered by the cohort filters and the revenue bounds."""
     return cohorts.filter_domains(processed_table(spark, tables_dir))
 
 
 def scatter_points_job(spark, tables_dir):
+    """One plotting point per processed customer."""
     return cohorts.scatter_points(processed_table(spark, tables_dir))
 
 
 def cohort_recommendations_job(spark, tables_dir):
+    """Recommendations inside the default cohort, first 20 by id."""
     processed = processed_table(spark, tables_dir)
     recs = reports.recommendations(processed, limit=None)
     return cohorts.cohort_recommendations(recs, processed)
@@ -241,6 +268,7 @@ def cohort_recommendations_job(spark, tables_dir):
 # Account history.
 
 def _latest(spark, tables_dir):
+    """The de-duplicated history table shared by the history reports."""
     return latest_history_table(spark, tables_dir)
 
 
@@ -253,34 +281,42 @@ def history_latest_snapshot_job(spark, tables_dir):
 
 
 def monthly_trend_job(spark, tables_dir):
+    """Monthly segment trend of frustration and at-risk rows over the last twelve months."""
     return history.monthly_trend(tables.account_history(spark, tables_dir))
 
 
 def monthly_status_mix_job(spark, tables_dir):
+    """Rows and customers per month, segment and recorded status."""
     return history.monthly_status_mix(_latest(spark, tables_dir))
 
 
 def status_transitions_job(spark, tables_dir):
+    """Customers moving between statuses from one recorded month to the next."""
     return history.status_transitions(_latest(spark, tables_dir))
 
 
 def customer_score_change_job(spark, tables_dir):
+    """First and latest recorded score per customer and the change."""
     return history.customer_score_change(_latest(spark, tables_dir))
 
 
 def monthly_kpis_job(spark, tables_dir):
+    """Customers, snapshots, mean score and status counts per month."""
     return history.monthly_kpis(_latest(spark, tables_dir))
 
 
 def segment_mismatch_job(spark, tables_dir):
+    """Customers whose latest history segment differs from their snapshot segment."""
     return history.segment_mismatch(_base(spark, tables_dir, "segment"), _latest(spark, tables_dir))
 
 
 def approx_score_quantiles_job(spark, tables_dir):
+    """Approximate score deciles per segment over the whole history."""
     return history.approx_score_quantiles(tables.account_history(spark, tables_dir))
 
 
 def approx_history_customers_job(spark, tables_dir):
+    """Approximate distinct customers per month, with exact row counts."""
     return history.approx_history_customers(tables.account_history(spark, tables_dir))
 
 
@@ -343,6 +379,7 @@ def export_snapshot_job(spark, tables_dir):
 # Models.  Fitted once per application and tables folder, then shared.
 
 def _models(spark, tables_dir, logistic=False):
+    """The processed table, the models' working folder and the fitted models."""
     processed = processed_table(spark, tables_dir)
     workdir, bundle = modeling.fitted_models(spark, tables_dir, processed, logistic=logistic)
     return processed, workdir, bundle
