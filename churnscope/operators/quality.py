@@ -120,11 +120,9 @@ def history_quality_report(history: DataFrame, late_after_days: int = 14) -> Dat
     s = F.col("frustration_score")
     late = F.col("recorded_at") > (F.col("analysis_date").cast("timestamp_ntz")
                                    + F.expr(f"INTERVAL {int(late_after_days)} DAYS"))
-    # Both aggregates group within (customer_id, analysis_date), so one hash
-    # partitioning on that key serves both: the table is shuffled once, not
-    # twice.  The key spreads a busy account's rows over its days.
-    keyed = history.repartition("customer_id", "analysis_date")
-    distinct_rows = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Exact repeats collapse in a partial aggregate before any shuffle, so a
+    # burst of copies of one row never lands whole in a single task.
+    distinct_rows = history.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
     per_key = distinct_rows.groupBy("customer_id", "analysis_date").agg(
         F.sum(n).alias("_rows"),
