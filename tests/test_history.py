@@ -65,3 +65,18 @@ def test_score_change_ignores_unscored(spark):
     row = history.customer_score_change(spark.createDataFrame(rows, SCHEMA)).first()
     assert (row["first_date"], row["last_date"], row["change"], row["snapshots"]) == \
         (date(2025, 2, 1), date(2025, 3, 1), 15.0, 2)
+
+
+def test_a_third_of_rows_being_copies_of_one_row(spark):
+    from churnscope.operators import quality
+    t = datetime(2026, 1, 2)
+    hot = [("CUST_000007", date(2026, 1, 1), "SMB", 55.0, "Frustrated", t)] * 1000
+    rest = [(f"CUST_{i:06d}", date(2026, 1, 1 + i % 28), "SMB", float(i % 100), "Healthy", t)
+            for i in range(10, 2010)]
+    df = spark.createDataFrame(hot + rest, SCHEMA)
+    latest = history.history_latest_snapshot(df)
+    assert latest.count() == 1 + 2000
+    rep = quality.history_quality_report(df).first()
+    assert (rep["total_rows"], rep["duplicates"], rep["conflicting_keys"]) == (3000, 999, 0)
+    kpis = history.monthly_kpis(latest).first()
+    assert kpis["snapshots"] == 2001 and kpis["customers"] == 2001
