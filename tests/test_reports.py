@@ -120,3 +120,12 @@ def test_results_do_not_depend_on_partitioning(spark, small_tables, name):
                 assert u == pytest.approx(v, rel=1e-9, abs=1e-9)
             else:
                 assert u == v
+
+
+def test_unique_key_check_compares_text_exactly(spark):
+    df = spark.createDataFrame([("CUST_000001",), ("cust_000001",), ("CUST_000001 ",), ("CUST_000001",)],
+                               "customer_id string")
+    row = quality.check_unique_key(df).first()
+    assert (row["row_count"], row["distinct_ids"], row["passed"]) == (4, 3, False)
+    ok = quality.check_unique_key(df.distinct()).first()
+    assert ok["passed"] is True
