@@ -7,4 +7,12 @@ risk models, all as DataFrame plans that Catalyst optimises and that scale
 out with the cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to Spark's Python workers by value, so jobs
+# run from any folder and on clusters where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
