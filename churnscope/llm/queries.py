@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from churnscope.llm.decontaminate import find_benchmark_text
 from churnscope.llm.licenses import scan_licenses
 from churnscope.llm.line_dedup import dedup_lines
+from churnscope.llm.near_dedup import near_duplicate_groups
 from churnscope.llm.quality_rules import judge_quality
 from churnscope.llm.texts import sha256_of_text
 
@@ -57,3 +58,9 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(F.transform("main", lambda x: label[x["phrases"]]))), ",")
         .alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of each document and whether it is the group's first."""
+    return near_duplicate_groups(read(spark, tables_dir, "documents", "doc_id", "text")).select(
+        "doc_id", "n_shingles", "component_id", "kept")
