@@ -14,6 +14,7 @@ from churnscope.llm.licenses import scan_licenses
 from churnscope.llm.line_dedup import dedup_lines
 from churnscope.llm.near_dedup import near_duplicate_groups
 from churnscope.llm.quality_rules import judge_quality
+from churnscope.llm.substring_dedup import drop_repeated_passages
 from churnscope.llm.texts import sha256_of_text
 
 
@@ -64,3 +65,9 @@ def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of each document and whether it is the group's first."""
     return near_duplicate_groups(read(spark, tables_dir, "documents", "doc_id", "text")).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words removed from each document because an earlier one holds them, and a digest of the rest."""
+    docs = drop_repeated_passages(read(spark, tables_dir, "documents", "doc_id", "text"))
+    return docs.select("doc_id", "n_words", "n_removed", sha256_of_text(F.col("clean_text")).alias("kept_sha256"))
