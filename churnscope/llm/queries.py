@@ -6,12 +6,14 @@ columns (ids, counts, digests) derived from the operator's real output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.decontaminate import find_benchmark_text
+from churnscope.llm.language_id import held_out, identify_language, train_network
 from churnscope.llm.licenses import scan_licenses
 from churnscope.llm.line_dedup import dedup_lines
+from churnscope.llm.mixing import mix_sources
 from churnscope.llm.near_dedup import near_duplicate_groups
 from churnscope.llm.quality_rules import judge_quality
 from churnscope.llm.substring_dedup import drop_repeated_passages
@@ -71,3 +73,36 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words removed from each document because an earlier one holds them, and a digest of the rest."""
     docs = drop_repeated_passages(read(spark, tables_dir, "documents", "doc_id", "text"))
     return docs.select("doc_id", "n_words", "n_removed", sha256_of_text(F.col("clean_text")).alias("kept_sha256"))
+
+
+def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of each document, learnt from the documents that are not held out."""
+    docs = read(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    network = train_network(docs.filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))))
+    found = identify_language(docs.select("doc_id", "text"), network, carry=["doc_id"])
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+# Target mix of a general corpus: long texts first, half of each class in English, sources alike.
+LENGTH_CLASSES = {"long": 0.5, "medium": 0.35, "short": 0.15}
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
+
+
+def length_class(text: Column) -> Column:
+    """The domain of a document by its length: long, medium or short."""
+    size = F.coalesce(F.char_length(text), F.lit(0))
+    return F.when(size >= 6000, "long").when(size >= 1000, "medium").otherwise("short")
+
+
+def corpus_mix(docs: DataFrame) -> DataFrame:
+    """Documents chosen for the target mix of length class, language and source."""
+    weights = {(d,): w for d, w in LENGTH_CLASSES.items()}
+    weights |= {(d, x): w for d in LENGTH_CLASSES for x, w in LANGUAGE_WEIGHTS.items()}
+    levels = {"domain": length_class(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
+    return mix_sources(docs, levels, weights)
+
+
+def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents of the target mix and how often each is read."""
+    return corpus_mix(read(spark, tables_dir, "documents", "doc_id", "text", "lang", "source")).select(
+        "doc_id", "leaf", "copies")
