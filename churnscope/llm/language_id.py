@@ -176,3 +176,15 @@ def identify_language(docs: DataFrame, network: ByteNetwork, text_col: str = "te
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """Whether a document is kept from training: one in ``folds``, by checksum of its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
+
+
+def keep_known_languages(docs: DataFrame, network: ByteNetwork, text_col: str = "text",
+                         min_score: float = 0.3) -> DataFrame:
+    """Only the documents whose language is recognised, columns unchanged.
+
+    Texts without letters go, and those whose best language scores hardly
+    above chance.
+    """
+    rows = docs.select(F.struct("*").alias("document"), F.col(text_col).alias("document_text"))
+    found = identify_language(rows, network, "document_text", carry=["document"])
+    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("document.*")

@@ -18,6 +18,7 @@ from churnscope.llm.near_dedup import near_duplicate_groups
 from churnscope.llm.quality_rules import judge_quality
 from churnscope.llm.substring_dedup import drop_repeated_passages
 from churnscope.llm.texts import sha256_of_text
+from churnscope.llm.url_filter import filter_urls
 
 
 def read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -106,3 +107,21 @@ def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of the target mix and how often each is read."""
     return corpus_mix(read(spark, tables_dir, "documents", "doc_id", "text", "lang", "source")).select(
         "doc_id", "leaf", "copies")
+
+
+# Crawl rules by host and path prefix; the longest fitting rule decides.
+CRAWL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
+               "net/fr/": "block"}
+
+
+def littered_pages(pages: DataFrame, min_runs: int = 3) -> DataFrame:
+    """Pages that carry several runs of symbols such as ``***`` or ``%%%``: keyword litter."""
+    runs = F.regexp_count("html", F.lit(r"[*]{3}|%{3}|#{3}|\|{3}"))
+    return pages.filter(runs >= min_runs).select("url")
+
+
+def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl verdict on each page: the longest fitting rule's, else by the list of littered pages."""
+    return filter_urls(read(spark, tables_dir, "pages", "page_id", "url"), CRAWL_RULES,
+                       littered_pages(read(spark, tables_dir, "pages", "url", "html"))).select(
+        "page_id", "host", "path", "rule", "verdict")
