@@ -73,7 +73,7 @@ def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words removed from each document because an earlier one holds them, and a digest of the rest."""
     docs = drop_repeated_passages(read(spark, tables_dir, "documents", "doc_id", "text"))
-    return docs.select("doc_id", "n_words", "n_removed", sha256_of_text(F.col("clean_text")).alias("kept_sha256"))
+    return docs.select("doc_id", "n_words", "n_removed", sha256_of_text(F.col("text")).alias("kept_sha256"))
 
 
 def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:

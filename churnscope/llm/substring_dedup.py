@@ -56,10 +56,11 @@ def words_of(text: str | None) -> np.ndarray:
 
 def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text",
                            window: int = 50, prefix: int = 10) -> DataFrame:
-    """All documents with n_words, n_removed and clean_text, other columns unchanged.
+    """All documents with ``text_col`` cleaned, and n_words (before) and n_removed.
 
     A word goes if it lies in a run of ``window`` words that also starts in a
-    document with a smaller id; clean_text joins the other words by spaces.
+    document with a smaller id; the cleaned text joins the others by spaces.
+    Columns named n_words, n_removed or clean_text are replaced.
     """
     folder = run_folder(docs.sparkSession, "substring_dedup")
     rows = docs.select(F.col(doc_col).alias("doc"), F.xxhash64(text_col).alias("text_id"), F.col(text_col).alias("t"))
@@ -115,8 +116,11 @@ def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: s
 
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed", "clean_text")]
     known = repeats.withColumnsRenamed({"doc": "repeat_doc", "text_id": "repeat_text"})
-    joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("document"), F.col(doc_col).alias("doc"),
+    others = [F.col(f"`{c}`") for c in kept if c.lower() != text_col.lower()]    # the text moves only once
+    joined = docs.select(F.struct(*others).alias("document"), F.col(doc_col).alias("doc"),
                          F.col(text_col).alias("t")).join(
         known, (F.col("doc") == F.col("repeat_doc")) & (F.xxhash64("t") == F.col("repeat_text")), "left").select(
         "document", F.struct("t", "repeats").alias("t"))
-    return map_texts(joined, "t", CLEANED, start_cleaning, ["document"]).select("document.*", *CLEANED.names)
+    return map_texts(joined, "t", CLEANED, start_cleaning, ["document"]).select(
+        *[F.col("clean_text").alias(c) if c.lower() == text_col.lower() else F.col("document")[c].alias(c) for c in kept],
+        "n_words", "n_removed")
