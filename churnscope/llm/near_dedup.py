@@ -25,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +36,7 @@ from churnscope.session import run_folder
 
 SLOTS = 127     # a prime, so that multiples of any step visit every slot
 BAND_SLOTS = 4
-ESTIMATE_MARGIN = 0.2   # five standard deviations of the similarity estimate at 0.75
+ESTIMATE_MARGIN = 0.16  # over four standard deviations of the similarity estimate at 0.75
 
 SETS = StructType([
     StructField("n_shingles", LongType()),
@@ -124,20 +123,20 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, text_col: str, similarity:
     return stored(both.mapInArrow(confirm, "a long, b long"), folder, f"{name}-links")
 
 
-def pairs_across_groups(members: pd.DataFrame, least: float, similarity: float) -> pd.DataFrame:
+def pairs_across_groups(members: list[dict], least: float, similarity: float) -> list[tuple[int, int]]:
     """Pairs of one block of a bucket that lie in different groups and look similar enough."""
-    members = members.drop_duplicates("node").sort_values("node")
-    nodes, roots, sizes = (members[c].to_numpy() for c in ("node", "root", "n_shingles"))
-    own = np.frombuffer(b"".join(members["signature"]), np.uint8).reshape(-1, SLOTS)
-    found: list[tuple[int, int]] = []
-    for i in range(len(nodes) - 1):
-        later = slice(i + 1, None)
-        fits = ((roots[later] != roots[i]) & (np.minimum(sizes[later], sizes[i])
-                                              >= similarity * np.maximum(sizes[later], sizes[i])))
-        at = np.flatnonzero(fits) + i + 1
-        at = at[(own[at] == own[i]).mean(axis=1) >= least]
-        found += [(nodes[j], nodes[i]) for j in at]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    members = list({m["node"]: m for m in members}.values())
+    roots = np.array([m["root"] for m in members])
+    sizes = np.array([m["n_shingles"] for m in members])
+    own = np.frombuffer(b"".join(m["signature"] for m in members), np.uint8).reshape(-1, SLOTS)
+    found = []
+    for i in range(1, len(members)):
+        at = np.flatnonzero((roots[:i] != roots[i]) & (np.minimum(sizes[:i], sizes[i])
+                                                       >= similarity * np.maximum(sizes[:i], sizes[i])))
+        for j in at[(own[at] == own[i]).mean(axis=1) >= least] if len(at) else ():
+            a, b = members[i]["node"], members[j]["node"]
+            found.append((max(a, b), min(a, b)))
+    return found
 
 
 def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text",
@@ -153,10 +152,17 @@ def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: st
         F.min("text_id").alias("node"), F.min("doc").alias("first_doc"), F.any_value("n_shingles").alias("n_shingles"),
         F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands")), folder, "nodes")
 
-    # Star links: every node with the smallest node of each of its buckets.
+    # Star links: every node with the hub of each of its buckets.  The hub is
+    # the node with most company over all its bands: of a text and its altered
+    # copies that is the text itself, which is closer to each copy than they
+    # are to one another.
     slots = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    hubs = slots.groupBy("band", "value").agg(F.min("node").alias("hub"), F.count("*").alias("size")).filter("size > 1")
-    buckets = stored(slots.join(hubs, ["band", "value"]), folder, "buckets")
+    shared_slots = slots.groupBy("band", "value").agg(F.count("*").alias("size")).filter("size > 1")
+    crowded = stored(slots.join(shared_slots, ["band", "value"]), folder, "crowded")
+    company = crowded.groupBy("node").agg(F.sum("size").alias("company"))
+    hubs = crowded.join(company, "node").groupBy("band", "value").agg(
+        F.max(F.struct("company", "node"))["node"].alias("hub"))
+    buckets = stored(crowded.join(hubs, ["band", "value"]), folder, "buckets")
     stars = buckets.filter("node != hub").groupBy("node", "hub").agg(F.count("*").alias("shared")).filter("shared > 2")
     best = stars.groupBy("node").agg(F.max(F.struct("shared", "hub")).alias("top"))
     links = similar_pairs(docs, best.select(F.col("node").alias("a"), F.col("top.hub").alias("b")), text_col,
@@ -177,8 +183,16 @@ def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: st
                     .join(nodes.select("node", "n_shingles", "signature"), "node")
                     .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
                     .withColumns({"x": F.least("part", "other"), "y": F.greatest("part", "other")}))
-    across = open_members.groupBy("band", "value", "x", "y").applyInPandas(
-        lambda pdf: pairs_across_groups(pdf, similarity - ESTIMATE_MARGIN, similarity), "a long, b long").distinct()
+    blocks = open_members.groupBy("band", "value", "x", "y").agg(F.collect_list(
+        F.struct("node", "root", "n_shingles", "signature")).alias("members")).select("members")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = {p for members in batch.column(0) for p in pairs_across_groups(
+                members.as_py(), similarity - ESTIMATE_MARGIN, similarity)}
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    across = blocks.mapInArrow(compare, "a long, b long").distinct()
     more = similar_pairs(docs, across, text_col, similarity, folder, "rest")
     between = root_of(root_of(more, "a", roots).select(F.col("root").alias("ra"), "b"), "b", roots).select(
         F.col("ra").alias("a"), F.col("root").alias("b"))
