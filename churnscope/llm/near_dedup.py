@@ -34,9 +34,9 @@ from churnscope.llm.components import group_roots, stored
 from churnscope.llm.texts import LOWER_TABLE, map_texts, mix, raw_word_hashes, span_hashes, window_hashes
 from churnscope.session import run_folder
 
-SLOTS = 127     # a prime, so that multiples of any step visit every slot
-BAND_SLOTS = 4
-ESTIMATE_MARGIN = 0.16  # over four standard deviations of the similarity estimate at 0.75
+SLOTS = 383     # a prime, so that multiples of any step visit every slot
+BANDS, BAND_SLOTS = 31, 4   # the other slots only sharpen the similarity estimate
+ESTIMATE_MARGIN = 0.08  # about four standard deviations of the similarity estimate at 0.75
 
 SETS = StructType([
     StructField("n_shingles", LongType()),
@@ -82,7 +82,7 @@ def describe_set(text: str | None):
     ends = np.array([len(elements)])
     whole = [int(span_hashes(x, ends * 0, ends).view(np.int64)[0]) for x in (elements, mix(elements))]
     slots = super_minhash(elements)
-    firsts = np.arange(0, SLOTS - BAND_SLOTS + 1, BAND_SLOTS)
+    firsts = np.arange(BANDS) * BAND_SLOTS
     bands = span_hashes(slots, firsts, firsts + BAND_SLOTS).view(np.int64)
     return len(elements), *whole, (slots & np.uint64(255)).astype(np.uint8).tobytes(), bands.tolist()
 
@@ -101,14 +101,20 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, text_col: str, similarity:
                    .agg(F.any_value("text").alias("text")), folder, f"{name}-texts")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, hub_set = None, None
+        sets: dict[int, np.ndarray] = {}    # of the nodes seen last, 32 MB at most and one set
+
+        def set_of(node: int, text: pa.StringScalar) -> np.ndarray:
+            if node not in sets:
+                if sum(map(len, sets.values())) > 4 << 20:
+                    sets.clear()
+                sets[node] = shingle_set(text.as_py())
+            return sets[node]
+
         for batch in batches:
             a, b, text_a, text_b = (batch.column(i) for i in range(4))
             good = []
-            for i, node in enumerate(b.to_pylist()):
-                if node != hub:
-                    hub, hub_set = node, shingle_set(text_b[i].as_py())
-                own = shingle_set(text_a[i].as_py())
+            for i, (node, hub) in enumerate(zip(a.to_pylist(), b.to_pylist())):
+                own, hub_set = set_of(node, text_a[i]), set_of(hub, text_b[i])
                 if min(len(own), len(hub_set)) < similarity * max(len(own), len(hub_set)):
                     continue
                 both = len(np.intersect1d(own, hub_set, assume_unique=True))
