@@ -74,7 +74,7 @@ def final_status(probability="churn_probability", anomaly="is_anomaly",
 
 
 def mrr_per_tenure(mrr="mrr", tenure="tenure_months") -> Column:
-    return F.try_divide(_col(mrr).cast("double"), (_col(tenure) + 1).cast("double"))
+    return F.try_divide(_col(mrr).cast("double"), _col(tenure).cast("double") + 1.0)
 
 
 def tickets_per_month(tickets="support_tickets_3m") -> Column:

@@ -1,7 +1,7 @@
 """Student-t quantiles without SciPy, vectorised over NumPy arrays.
 
 The t distribution function comes from the regularised incomplete beta
-function (continued fraction, modified Lentz); the quantile is found by
+function (a continued fraction); the quantile is found by
 bisection to full double precision.  Very large degrees of freedom use the
 Cornish-Fisher expansion around the normal quantile, whose error there is
 far below double precision.  ``student_t_quantile`` wraps this as an
@@ -22,36 +22,21 @@ _lgamma = np.vectorize(math.lgamma, otypes=[float])
 _erfc = np.vectorize(math.erfc, otypes=[float])
 
 
-def _betacf(a, b, x, max_iter=20000, eps=1e-16):
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    done = np.zeros(x.shape, dtype=bool)
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = np.where(done, h, h * d * c)
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h = np.where(done, h, h * delta)
-        done |= np.abs(delta - 1.0) < eps
-        if done.all():
-            break
-    return h
+def _beta_fraction(a, b, x):
+    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of the incomplete beta function.
+
+    Evaluated from the tail up; the terms needed grow with the square root of
+    the larger parameter.
+    """
+    total = np.ones_like(x)
+    for k in range(80 + int(4 * math.sqrt(max(a.max(), b.max()))), 0, -1):
+        m = k // 2
+        if k % 2:
+            term = -(a + m) * (a + b + m) / ((a + 2 * m) * (a + 2 * m + 1))
+        else:
+            term = m * (b - m) / ((a + 2 * m - 1) * (a + 2 * m))
+        total = 1.0 + term * x / total
+    return 1.0 / total
 
 
 def incomplete_beta(a, b, x):
@@ -67,10 +52,10 @@ def incomplete_beta(a, b, x):
         direct = xi < (ai + 1.0) / (ai + bi + 2.0)
         res = np.empty_like(xi)
         if direct.any():
-            res[direct] = front[direct] * _betacf(ai[direct], bi[direct], xi[direct]) / ai[direct]
+            res[direct] = front[direct] * _beta_fraction(ai[direct], bi[direct], xi[direct]) / ai[direct]
         if (~direct).any():
             nd = ~direct
-            res[nd] = 1.0 - front[nd] * _betacf(bi[nd], ai[nd], 1.0 - xi[nd]) / bi[nd]
+            res[nd] = 1.0 - front[nd] * _beta_fraction(bi[nd], ai[nd], 1.0 - xi[nd]) / bi[nd]
         out = out.astype(float)
         out[inner] = res
     return out
@@ -104,7 +89,7 @@ def t_quantile(p, df):
     p, df = np.broadcast_arrays(np.asarray(p, dtype=float), np.asarray(df, dtype=float))
     out = np.full(p.shape, np.nan)
     ok = (df > 0) & (p > 0) & (p < 1)
-    big = ok & (df > 1e7)
+    big = ok & (df > 1e5)
     if big.any():
         z, v = _normal_quantile(p[big]), df[big]
         g1 = (z ** 3 + z) / 4

@@ -1,16 +1,14 @@
 """Exact and approximate quantiles that stay distributed at any table size.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  That is fine up to about a million values per group
-(``SMALL_GROUP_LIMIT``), and ``exact_quantiles`` uses it then, after one
-cheap counting pass.  Larger groups would not survive it, so the rank is
+aggregation buffer, which a large group would not survive.  Here the rank is
 bracketed with ``percentile_approx`` (rank error at most n / accuracy), only
 the values inside the bracket are kept and counted per distinct value (a
 partial aggregate, so a value held by a third of all rows costs one row),
-and the cumulative counts of that small remainder are walked.  Either way
-the result is the linear interpolation between order statistics at
-position p x (n - 1), as pandas, NumPy and DuckDB's ``quantile_cont``
-define it.
+and the cumulative counts of that small remainder are walked.  The result is
+the linear interpolation between order statistics at position p x (n - 1),
+as pandas, NumPy and DuckDB's ``quantile_cont`` define it.  Tables of every
+size take this one path.
 """
 
 from __future__ import annotations
@@ -23,9 +21,6 @@ from pyspark.sql import functions as F
 from churnscope.operators.joins import bounded_broadcast
 
 DEFAULT_ACCURACY = 10_000
-# Groups up to this many values use Spark's exact ``percentile`` directly: its
-# buffer (one entry per distinct value) stays within a few tens of megabytes.
-SMALL_GROUP_LIMIT = 1_000_000
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,25 +41,15 @@ def _values(df: DataFrame, value_col: str, group_cols: Sequence[str]) -> DataFra
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
-                    small_group_limit: int = SMALL_GROUP_LIMIT) -> DataFrame:
+                    group_cols: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact interpolated quantiles of ``value_col`` per group.
 
     NULL and NaN are ignored; infinities count.  Returns one row per group
     with ``n`` and one column ``q0, q1, ...`` per entry of ``probs`` (a group
-    with no values has no row).  A first, cheap pass finds the largest group;
-    when no group exceeds ``small_group_limit`` values, Spark's exact
-    ``percentile`` answers in one aggregate, otherwise the bracketed plan runs.
+    with no values has no row).
     """
     gkey = list(group_cols)
     vals = _values(df, value_col, gkey)
-    if small_group_limit > 0:
-        largest = vals.groupBy(*gkey).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-        if largest is None or largest <= small_group_limit:
-            return vals.groupBy(*gkey).agg(
-                F.count("_v").alias("n"),
-                *[F.percentile("_v", float(p)).alias(f"q{i}") for i, p in enumerate(probs)]
-            ).where(F.col("n") > 0)
 
     delta = 4.0 / accuracy
     edges = []

@@ -17,6 +17,7 @@ from churnscope import schema
 from churnscope.operators import enrich, quality
 from churnscope.session import checkpoint_root, run_folder
 from churnscope.sources import tables
+from churnscope.sources.snapshot import folder_state
 
 
 def score_accounts(base: DataFrame) -> DataFrame:
@@ -56,23 +57,29 @@ def customer_etl(accounts: DataFrame, output_path: str | None = None) -> DataFra
     return processed.sparkSession.read.parquet(output_path)
 
 
-_PROCESSED: dict[tuple[str, str], str] = {}
+_PROCESSED: dict[tuple[str, str, str], str] = {}
 _LOCK = threading.Lock()
 
 
+def source_key(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, str]:
+    """Identifies a table's present content within the application."""
+    root = tables_dir.rstrip("/")
+    return spark.sparkContext.applicationId, root, folder_state(spark, f"{root}/{name}.parquet")
+
+
 def register_processed(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Make ``path`` (written by ``customer_etl``) the processed table for ``tables_dir``."""
     with _LOCK:
-        _PROCESSED[(spark.sparkContext.applicationId, tables_dir.rstrip("/"))] = path
+        _PROCESSED[source_key(spark, tables_dir, "accounts")] = path
 
 
 def processed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The processed table for a tables folder, built once per application.
+    """The processed table for a tables folder, built once for each state of its snapshot.
 
     The first call runs ``customer_etl`` into a fresh folder below the
     session's checkpoint root; later calls read that written table.
     """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    key = source_key(spark, tables_dir, "accounts")
     with _LOCK:
         path = _PROCESSED.get(key)
         if path is None:

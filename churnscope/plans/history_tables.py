@@ -12,21 +12,22 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import history
+from churnscope.plans.etl import source_key
 from churnscope.session import run_folder
 from churnscope.sources import tables
 
-_LATEST: dict[tuple[str, str], str] = {}
+_LATEST: dict[tuple[str, str, str], str] = {}
 _LOCK = threading.Lock()
 
 
 def register_latest_history(spark: SparkSession, tables_dir: str, path: str) -> None:
     with _LOCK:
-        _LATEST[(spark.sparkContext.applicationId, tables_dir.rstrip("/"))] = path
+        _LATEST[source_key(spark, tables_dir, "account_history")] = path
 
 
 def latest_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One record per customer and day for ``tables_dir``, built once per application."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    """One record per customer and day for ``tables_dir``, built once for each state of the history."""
+    key = source_key(spark, tables_dir, "account_history")
     with _LOCK:
         path = _LATEST.get(key)
         if path is None:

@@ -99,14 +99,20 @@ def drop_incomplete_job(spark, tables_dir):
     return quality.drop_incomplete(tables.accounts(spark, tables_dir))
 
 
-def check_unique_key_job(spark, tables_dir):
-    """Does customer_id identify one snapshot row?"""
-    return quality.check_unique_key(tables.accounts(spark, tables_dir))
+def check_unique_key_job(spark, tables_dir, gate=False):
+    """Does customer_id identify one snapshot row?  As a gate, a failed check stops the run."""
+    report = quality.check_unique_key(tables.accounts(spark, tables_dir))
+    if gate:
+        quality.enforce(report, "unique customer_id")
+    return report
 
 
-def check_score_range_job(spark, tables_dir):
-    """Are all recorded history scores within 0-100?"""
-    return quality.check_score_range(tables.account_history(spark, tables_dir))
+def check_score_range_job(spark, tables_dir, gate=False):
+    """Are all recorded history scores within 0-100?  As a gate, a failed check stops the run."""
+    report = quality.check_score_range(tables.account_history(spark, tables_dir))
+    if gate:
+        quality.enforce(report, "score range")
+    return report
 
 
 def data_quality_report_job(spark, tables_dir):
@@ -218,12 +224,12 @@ def segment_confidence_intervals_job(spark, tables_dir):
 
 def revenue_at_risk_by_tier_job(spark, tables_dir):
     """Customers, revenue and share of segment revenue per churn risk tier."""
-    return aggregates.revenue_at_risk_by_tier(reports.churn_risk_tiers(processed_table(spark, tables_dir)))
+    return aggregates.revenue_at_risk_by_tier(reports.churn_risk_tiers(processed_table(spark, tables_dir), ordered=False))
 
 
 def scorecard_summary_job(spark, tables_dir):
     """Customers, revenue and mean frustration per grade, engagement and value tier."""
-    return aggregates.scorecard_summary(reports.health_scorecard(processed_table(spark, tables_dir)))
+    return aggregates.scorecard_summary(reports.health_scorecard(processed_table(spark, tables_dir), ordered=False))
 
 
 # Cohort drill-down with default filters (every customer).
@@ -248,6 +254,11 @@ def cohort_kpis_job(spark, tables_dir):
     return cohorts.cohort_kpis(processed_table(spark, tables_dir))
 
 
+def cohort_filters_report_job(spark, tables_dir, cohort=cohorts.Cohort(segment="SMB", status="At Risk", mrr_min=500.0)):
+    """Headline numbers of a chosen cohort: by default At Risk small businesses paying 500 a month or more."""
+    return cohorts.cohort_kpis(processed_table(spark, tables_dir), cohort)
+
+
 def filter_domains_job(spark, tables_dir):
     """Values offered by the cohort filters and the revenue bounds."""
     return cohorts.filter_domains(processed_table(spark, tables_dir))
@@ -336,9 +347,7 @@ def customer_etl_job(spark, tables_dir):
 
 def feed_ingest_job(spark, tables_dir):
     """Parse the CRM feed into typed rows (returned) and a quarantine."""
-    root = run_folder(spark, "feed_ingest")
-    typed_rows, _ = feed.ingest_feed(tables.account_feed(spark, tables_dir),
-                                     f"{root}/typed", f"{root}/quarantine")
+    typed_rows, _ = feed.ingest_feed(tables.account_feed(spark, tables_dir), run_folder(spark, "feed_ingest"))
     return typed_rows
 
 
@@ -478,14 +487,19 @@ def monthly_trend_stream_job(spark, tables_dir):
     return trend_stream.current_trend(spark, f"{root}/updates")
 
 
-def synthetic_customers_job(spark, tables_dir):
-    """A synthetic population sized like the account snapshot, from the plan tables."""
+def synthetic_customers_job(spark, tables_dir, n=5000):
+    """A synthetic population of n customers from the plan tables."""
     from churnscope.sources import synthetic
-    n = tables.accounts(spark, tables_dir).select("customer_id").distinct().count()
     return synthetic.synthetic_customers(spark, tables.read_table(spark, tables_dir, "segment_plans"),
                                          tables.read_table(spark, tables_dir, "region_plans"), n=n)
 
 
+def synthetic_population_job(spark, tables_dir):
+    """A synthetic population as large as the account snapshot, to rehearse reports at full size."""
+    n = tables.accounts(spark, tables_dir).select("customer_id").distinct().count()
+    return synthetic_customers_job(spark, tables_dir, n)
+
+
 def full_pipeline_job(spark, tables_dir):
     """Run the whole pipeline; returns the KPIs on the model-based final status.
 

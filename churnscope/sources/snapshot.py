@@ -21,6 +21,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when the files of a table are replaced, added or removed."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return "missing"
+    summary = fs.getContentSummary(p)
+    return f"{fs.getFileStatus(p).getModificationTime()}-{summary.getLength()}-{summary.getFileCount()}"
+
+
+def _next_version(spark: SparkSession, root: str) -> int:
+    """One more than the highest version present, complete or not, so a failed write blocks nothing."""
+    fs, p = _fs(spark, root)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(n[8:]) for n in names if n.startswith("version=") and n[8:].isdigit()), default=-1) + 1
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
@@ -42,8 +58,7 @@ def current_version(spark: SparkSession, root: str) -> int | None:
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version under ``root`` and return its path."""
     spark = df.sparkSession
-    cur = current_version(spark, root)
-    path = f"{root.rstrip('/')}/version={0 if cur is None else cur + 1}"
+    path = f"{root.rstrip('/')}/version={_next_version(spark, root)}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
