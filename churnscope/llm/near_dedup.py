@@ -36,6 +36,7 @@ from churnscope.session import run_folder
 
 SLOTS = 383     # a prime, so that multiples of any step visit every slot
 BANDS, BAND_SLOTS = 31, 4   # the other slots only sharpen the similarity estimate
+BROADCAST_IDS = 2_000_000   # text ids sent to every task; beyond it texts are shuffled to their ids
 ESTIMATE_MARGIN = 0.08  # about four standard deviations of the similarity estimate at 0.75
 
 SETS = StructType([
@@ -96,6 +97,8 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, text_col: str, similarity:
     """The pairs (a, b) of text hashes whose full shingle sets reach the similarity."""
     pairs = stored(pairs, folder, f"{name}-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if 2 * pairs.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_id"))
     texts = stored(texts.join(wanted, F.col("text_id") == F.col("node"), "left_semi").groupBy("text_id")
                    .agg(F.any_value("text").alias("text")), folder, f"{name}-texts")
@@ -162,13 +165,13 @@ def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: st
     # the node with most company over all its bands: of a text and its altered
     # copies that is the text itself, which is closer to each copy than they
     # are to one another.
-    slots = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    shared_slots = slots.groupBy("band", "value").agg(F.count("*").alias("size")).filter("size > 1")
-    crowded = stored(slots.join(shared_slots, ["band", "value"]), folder, "crowded")
+    slots = nodes.select("node", F.explode("bands").alias("value"))
+    shared_slots = slots.groupBy("value").agg(F.count("*").alias("size")).filter("size > 1")
+    crowded = stored(slots.join(shared_slots, "value"), folder, "crowded")
     company = crowded.groupBy("node").agg(F.sum("size").alias("company"))
-    hubs = crowded.join(company, "node").groupBy("band", "value").agg(
+    hubs = crowded.join(company, "node").groupBy("value").agg(
         F.max(F.struct("company", "node"))["node"].alias("hub"))
-    buckets = stored(crowded.join(hubs, ["band", "value"]), folder, "buckets")
+    buckets = stored(crowded.join(hubs, "value"), folder, "buckets")
     stars = buckets.filter("node != hub").groupBy("node", "hub").agg(F.count("*").alias("shared")).filter("shared > 2")
     best = stars.groupBy("node").agg(F.max(F.struct("shared", "hub")).alias("top"))
     links = similar_pairs(docs, best.select(F.col("node").alias("a"), F.col("top.hub").alias("b")), text_col,
@@ -181,15 +184,15 @@ def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: st
             "root", F.coalesce("known_root", column)).drop("known", "known_root")
 
     # What is left: buckets whose nodes still lie in several groups.
-    members = stored(root_of(buckets.select("band", "value", "size", "node"), "node", roots), folder, "members")
-    mixed = members.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter(
+    members = stored(root_of(buckets.select("value", "size", "node"), "node", roots), folder, "members")
+    mixed = members.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter(
         "low != high").drop("low", "high")
     parts = F.ceil(F.col("size") / block).cast("int")
-    open_members = (members.join(mixed, ["band", "value"]).withColumn("part", F.pmod(F.xxhash64("node"), parts))
+    open_members = (members.join(mixed, "value").withColumn("part", F.pmod(F.xxhash64("node"), parts))
                     .join(nodes.select("node", "n_shingles", "signature"), "node")
                     .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
                     .withColumns({"x": F.least("part", "other"), "y": F.greatest("part", "other")}))
-    blocks = open_members.groupBy("band", "value", "x", "y").agg(F.collect_list(
+    blocks = open_members.groupBy("value", "x", "y").agg(F.collect_list(
         F.struct("node", "root", "n_shingles", "signature")).alias("members")).select("members")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
