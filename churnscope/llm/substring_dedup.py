@@ -94,7 +94,7 @@ def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: s
     suffixes = stored(map_texts(grown, "t", leaves, start_suffixes, ["doc", "text_id"]), folder, "suffixes")
 
     node = Window.partitionBy("path").orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    leaf = suffixes.distinct().select("doc", "text_id", F.explode(F.arrays_zip("places", "paths")).alias("leaf")).select(
+    leaf = suffixes.select("doc", "text_id", F.explode(F.arrays_zip("places", "paths")).alias("leaf")).select(
         "doc", "text_id", F.col("leaf.places").alias("place"), F.col("leaf.paths").alias("path"))
     repeats = stored(leaf.withColumn("first_doc", F.first("doc").over(node)).filter("first_doc < doc")
                      .groupBy("doc", "text_id").agg(F.collect_set("place").alias("repeats")), folder, "repeats")
