@@ -18,7 +18,7 @@ from churnscope.models import classify, features, split
 from churnscope.plans import etl, modeling, refresh
 from churnscope.plans.etl import processed_table
 from churnscope.plans.history_tables import latest_history_table, register_latest_history
-from churnscope.session import run_folder
+from churnscope.session import lasting_folder, run_folder
 from churnscope.sources import csv_io, feed, snapshot, tables
 
 
@@ -331,18 +331,26 @@ def approx_history_customers_job(spark, tables_dir):
     return history.approx_history_customers(tables.account_history(spark, tables_dir))
 
 
-# ETL, feed ingestion, refresh and result files.  Each writes below a fresh
-# run folder under the session's checkpoint root and returns what it wrote.
+# ETL, feed ingestion, refresh and result files.  Tables that a later run
+# replaces or goes on with lie under ``root``; by default that is a folder below
+# the session's checkpoint root that belongs to the present state of the input.
+# Other results go to a fresh run folder.
 
-def customer_etl_job(spark, tables_dir):
-    """Clean, validate, score and write the processed customer table.
+def _root(spark, tables_dir, job, *sources):
+    """The lasting folder of a job over the present state of its source tables."""
+    states = [etl.source_key(spark, tables_dir, s)[2] for s in sources]
+    return lasting_folder(spark, job, tables_dir.rstrip("/"), *states)
+
+
+def customer_etl_job(spark, tables_dir, root=None):
+    """Clean, validate, score and write the processed customer table, replacing the previous one.
 
     The written table becomes the processed table later reports read.
     """
-    path = run_folder(spark, "customer_etl")
-    out = etl.customer_etl(tables.accounts(spark, tables_dir), path)
+    processed = etl.customer_etl(tables.accounts(spark, tables_dir))
+    path = snapshot.write_version(processed, root or _root(spark, tables_dir, "customer_etl", "accounts"))
     etl.register_processed(spark, tables_dir, path)
-    return out
+    return spark.read.parquet(path)
 
 
 def feed_ingest_job(spark, tables_dir):
@@ -351,13 +359,16 @@ def feed_ingest_job(spark, tables_dir):
     return typed_rows
 
 
-def accounts_refresh_job(spark, tables_dir):
-    """Upsert the parsed feed into the snapshot and write it as the new current version."""
-    root = run_folder(spark, "accounts_refresh")
+def accounts_refresh_job(spark, tables_dir, root=None):
+    """Upsert the parsed feed into the current snapshot and write it as the new current version.
+
+    The first run starts from the accounts table, later ones from the version before.
+    """
+    root = root or _root(spark, tables_dir, "accounts_refresh", "accounts", "account_feed")
+    started = snapshot.current_version(spark, root) is not None
+    current = snapshot.read_current(spark, root) if started else _base(spark, tables_dir)
     typed_rows = feed.typed_rows(feed.parse_feed(tables.account_feed(spark, tables_dir)))
-    refreshed = refresh.refresh_accounts(_base(spark, tables_dir), typed_rows)
-    snapshot.write_version(refreshed, f"{root}/accounts")
-    return snapshot.read_current(spark, f"{root}/accounts")
+    return spark.read.parquet(snapshot.write_version(refresh.refresh_accounts(current, typed_rows), root))
 
 
 def write_csv_job(spark, tables_dir):
@@ -385,12 +396,15 @@ def export_snapshot_job(spark, tables_dir):
     return csv_io.read_csv(spark, path, processed.schema)
 
 
-# Models.  Fitted once per application and tables folder, then shared.
+# Models.  Each is fitted once per application and tables folder, when first needed, then shared.
+
+ALL_MODELS = ("iforest", "forest", "logistic")
+
 
-def _models(spark, tables_dir, logistic=False):
-    """The processed table, the models' working folder and the fitted models."""
+def _models(spark, tables_dir, *models):
+    """The processed table, the models' working folder and a bundle with the named models fitted."""
     processed = processed_table(spark, tables_dir)
-    workdir, bundle = modeling.fitted_models(spark, tables_dir, processed, logistic=logistic)
+    workdir, bundle = modeling.fitted_models(spark, tables_dir, processed, models)
     return processed, workdir, bundle
 
 
@@ -418,14 +432,14 @@ def stratified_split_job(spark, tables_dir):
 
 def isolation_forest_job(spark, tables_dir):
     """Anomaly score and flag for every customer."""
-    processed, _, bundle = _models(spark, tables_dir)
+    processed, _, bundle = _models(spark, tables_dir, "iforest")
     return bundle.iforest.transform(bundle.standardized(processed)).select(
         "customer_id", "anomaly_score", "is_anomaly")
 
 
 def random_forest_job(spark, tables_dir):
     """Forest predictions and class probabilities for the test customers."""
-    processed, workdir, bundle = _models(spark, tables_dir)
+    processed, workdir, bundle = _models(spark, tables_dir, "forest")
     test = spark.read.parquet(f"{workdir}/training").where("is_test")
     scored = classify.class_probabilities(bundle.forest, test, bundle.labels)
     return scored.select(
@@ -437,19 +451,19 @@ def random_forest_job(spark, tables_dir):
 
 def logistic_regression_job(spark, tables_dir):
     """Coefficients of the multinomial logistic regression."""
-    _, _, bundle = _models(spark, tables_dir, logistic=True)
+    _, _, bundle = _models(spark, tables_dir, "logistic")
     return classify.logistic_coefficients(spark, bundle.logistic, bundle.labels)
 
 
 def feature_importance_job(spark, tables_dir):
     """Random forest importance of each feature, largest first."""
-    _, _, bundle = _models(spark, tables_dir)
+    _, _, bundle = _models(spark, tables_dir, "forest")
     return classify.feature_importance(spark, bundle.forest)
 
 
 def score_customers_job(spark, tables_dir):
     """Score every processed customer and write the scored table."""
-    processed, _, bundle = _models(spark, tables_dir)
+    processed, _, bundle = _models(spark, tables_dir, "iforest", "forest")
     path = f"{run_folder(spark, 'scored')}/scored"
     bundle.score(processed).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -457,7 +471,7 @@ def score_customers_job(spark, tables_dir):
 
 def model_roundtrip_job(spark, tables_dir):
     """Save every model, reload in a new session and score again."""
-    processed, _, bundle = _models(spark, tables_dir, logistic=True)
+    processed, _, bundle = _models(spark, tables_dir, *ALL_MODELS)
     path = f"{run_folder(spark, 'model_roundtrip')}/bundle"
     bundle.save(spark, path)
     other = spark.newSession()
@@ -468,19 +482,19 @@ def model_roundtrip_job(spark, tables_dir):
 
 # Streaming and generation.
 
-def feed_stream_ingest_job(spark, tables_dir):
-    """Stream the CRM feed into typed rows and a quarantine; returns the typed rows."""
+def feed_stream_ingest_job(spark, tables_dir, root=None):
+    """Stream the CRM feed into typed rows and a quarantine, going on where the last run stopped."""
     from churnscope.streaming import feed_stream
-    root = run_folder(spark, "feed_stream")
+    root = root or _root(spark, tables_dir, "feed_stream", "account_feed")
     feed_stream.run_until_caught_up(spark, f"{tables_dir.rstrip('/')}/account_feed.parquet",
                                     f"{root}/out", f"{root}/checkpoints")
     return feed_stream.read_typed(spark, f"{root}/out")
 
 
-def monthly_trend_stream_job(spark, tables_dir):
-    """Stream account history into the live monthly trend; returns the current trend."""
+def monthly_trend_stream_job(spark, tables_dir, root=None):
+    """Stream account history into the live monthly trend, going on where the last run stopped."""
     from churnscope.streaming import trend_stream
-    root = run_folder(spark, "trend_stream")
+    root = root or _root(spark, tables_dir, "trend_stream", "account_history")
     q = trend_stream.start_trend_stream(spark, f"{tables_dir.rstrip('/')}/account_history.parquet",
                                         f"{root}/updates", f"{root}/checkpoint")
     q.awaitTermination()
@@ -506,7 +520,7 @@ def full_pipeline_job(spark, tables_dir):
     The session's processed table and fitted models are reused when present.
     """
     from churnscope.plans import pipeline
-    processed, _, bundle = _models(spark, tables_dir, logistic=True)
+    processed, _, bundle = _models(spark, tables_dir, *ALL_MODELS)
     return pipeline.run_full_pipeline(spark, tables_dir, processed=processed, bundle=bundle).kpis
 
 

@@ -2,7 +2,7 @@
 
 accounts -> processed table -> isolation forest -> random forest (and its
 test-set report) -> scored customers with the final status -> KPIs, segment
-table and recommendations on the scored status -> CSV result folders.  If
+and chart tables and recommendations on the scored status -> CSV result folders.  If
 supervised training fails, scoring continues with the anomaly model alone
 (churn probability NULL, counting as 0 in the status rule).
 """
@@ -13,9 +13,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnscope.models import classify
+from churnscope.models.split import stratified_split
 from churnscope.operators import aggregates, reports
 from churnscope.plans import etl, modeling
 from churnscope.session import run_folder
@@ -32,12 +32,18 @@ class PipelineResult:
     output_root: str
 
 
-def with_final_status(processed: DataFrame, scores: DataFrame) -> DataFrame:
-    """The processed table with model columns and its status replaced by the final status."""
-    cols = ["customer_id", "anomaly_score", "is_anomaly", "churn_probability", "predicted_risk",
-            F.col("customer_status").alias("_final_status")]
-    out = processed.join(scores.select(*cols), "customer_id", "inner")
-    return out.withColumn("customer_status", F.col("_final_status")).drop("_final_status")
+def fit_with_fallback(processed: DataFrame, workdir: str) -> modeling.ModelBundle:
+    """All models; if supervised training fails, the anomaly model alone."""
+    spark = processed.sparkSession
+    bundle = modeling.prepare_models(processed, workdir)
+    modeling.fit_anomaly(bundle, spark, workdir)
+    try:
+        modeling.fit_forest(bundle, spark, workdir)
+        modeling.fit_logistic(bundle, spark, workdir)
+    except Exception:   # supervised training is optional
+        log.exception("supervised training failed; continuing with the anomaly model only")
+        bundle.forest = bundle.logistic = None
+    return bundle
 
 
 def run_full_pipeline(spark: SparkSession, tables_dir: str, output_root: str | None = None,
@@ -48,23 +54,23 @@ def run_full_pipeline(spark: SparkSession, tables_dir: str, output_root: str | N
     if processed is None:
         processed = etl.customer_etl(tables.accounts(spark, tables_dir), f"{root}/processed")
     if bundle is None:
-        workdir = f"{root}/models"
-        try:
-            bundle = modeling.fit_models(processed, workdir, logistic=True)
-        except Exception:   # supervised training is optional; keep the anomaly model
-            log.exception("supervised training failed; continuing with the anomaly model only")
-            bundle = modeling.fit_models(processed, f"{workdir}-anomaly-only", supervised=False)
-    scores = bundle.score(processed, positive_class=positive_class)
-    scored = with_final_status(processed, scores)
+        bundle = fit_with_fallback(processed, f"{root}/models")
+    scored = bundle.with_scores(processed, positive_class=positive_class)
     scored.write.mode("errorifexists").parquet(f"{root}/scored")
     scored = spark.read.parquet(f"{root}/scored")
-    kpis = aggregates.kpis(scored)
-    segments = aggregates.segment_analysis(scored)
     recs = reports.recommendations(scored)
-    csv_io.write_csv(processed, f"{root}/csv/processed")
-    csv_io.write_csv(scored, f"{root}/csv/scored")
-    csv_io.write_csv(segments, f"{root}/csv/segment_analysis")
-    csv_io.write_csv(recs, f"{root}/csv/recommendations")
+    results = {
+        "processed": processed, "scored": scored, "recommendations": recs,
+        "segment_analysis": aggregates.segment_analysis(scored),
+        "status_crosstab": aggregates.status_crosstab(scored),
+        "tenure_analysis": aggregates.tenure_analysis(scored),
+        "score_histogram": aggregates.score_histogram(scored),
+        "box_stats": aggregates.box_stats(scored),
+    }
     if bundle.forest is not None:
-        csv_io.write_csv(classify.feature_importance(spark, bundle.forest), f"{root}/csv/feature_importance")
-    return PipelineResult(scored, kpis, recs, root)
+        results["feature_importance"] = classify.feature_importance(spark, bundle.forest)
+        test = stratified_split(scored).where("is_test")     # the split that training used
+        results["test_report"] = classify.classification_report(test, bundle.labels)
+    for name, table in results.items():
+        csv_io.write_csv(table, f"{root}/csv/{name}")
+    return PipelineResult(scored, aggregates.kpis(scored), recs, root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -56,6 +57,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_folder(spark: SparkSession, name: str, *key: str) -> str:
+    """The folder below the checkpoint root that every run of a job with the same key shares."""
+    digest = hashlib.sha256("\n".join(key).encode()).hexdigest()[:24]
+    return f"{checkpoint_root(spark)}/churnscope/{name}/{digest}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/churnscope/{name}/{uuid.uuid4().hex}"

@@ -34,6 +34,18 @@ def test_a_write_after_a_failed_write_succeeds(spark, scratch_dir):
     assert snapshot.read_current(spark, scratch_dir).count() == 5
 
 
+def test_second_runs_replace_or_resume(spark, small_tables, scratch_dir):
+    first = jobs.customer_etl_job(spark, small_tables, f"{scratch_dir}/etl").count()
+    assert jobs.customer_etl_job(spark, small_tables, f"{scratch_dir}/etl").count() == first
+    assert snapshot.current_version(spark, f"{scratch_dir}/etl") == 1
+    once = jobs.accounts_refresh_job(spark, small_tables, f"{scratch_dir}/refresh").collect()
+    again = jobs.accounts_refresh_job(spark, small_tables, f"{scratch_dir}/refresh").collect()
+    assert sorted(once, key=repr) == sorted(again, key=repr)
+    for job in (jobs.feed_stream_ingest_job, jobs.monthly_trend_stream_job):
+        one = job(spark, small_tables).collect()      # the default folder is the same for the same input
+        assert sorted(one, key=repr) == sorted(job(spark, small_tables).collect(), key=repr)
+
+
 def test_gates_stop_the_run(spark, small_tables):
     with pytest.raises(QualityCheckFailed, match="customer_id"):
         jobs.check_unique_key_job(spark, small_tables, gate=True)

@@ -49,3 +49,11 @@ def test_per_account_jobs_read_only_their_columns(spark, small_tables, name, abs
     df = getattr(jobs, name + "_job")(spark, small_tables)
     schemas = [s.split("\n")[0] for s in _plan(df).split("ReadSchema:")[1:]]
     assert schemas and all(absent not in s for s in schemas)
+
+
+def test_scoring_and_splitting_join_no_customers(spark, small_tables):
+    processed, _, bundle = jobs._models(spark, small_tables, "iforest", "forest")
+    assert "Join" not in _plan(bundle.score(processed)) and bundle.logistic is None
+    split = jobs.stratified_split_job(spark, small_tables)
+    joins = [x for x in split._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x]
+    assert joins and not any("customer_id" in x for x in joins)
