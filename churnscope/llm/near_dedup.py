@@ -10,7 +10,9 @@ confirmed on the full sets, and linked documents are grouped.
 Candidates are compared without forming all pairs of a group of copies: equal
 sets collapse to one node first, then each node is checked against the most
 similar hub of its buckets, and only nodes that still lie in different groups
-are compared with each other, in blocks, by signature before text.
+are compared with each other, in blocks.  There a sketch of each set rules out
+near misses, and one link joins two groups, so the pairs to confirm do not
+grow with the square of a group.
 
 With the default 31 bands of 4 slots a pair at similarity 0.75 is missed with
 a probability of 8 in a million, more similar pairs less often.
@@ -38,6 +40,7 @@ SLOTS = 383     # a prime, so that multiples of any step visit every slot
 BANDS, BAND_SLOTS = 31, 4   # the other slots only sharpen the similarity estimate
 BROADCAST_IDS = 2_000_000   # text ids sent to every task; beyond it texts are shuffled to their ids
 ESTIMATE_MARGIN = 0.08  # about four standard deviations of the similarity estimate at 0.75
+SKETCH = 2048   # smallest shingle hashes kept of each set; sets up to this size are kept whole
 
 SETS = StructType([
     StructField("n_shingles", LongType()),
@@ -45,6 +48,7 @@ SETS = StructType([
     StructField("set_2", LongType()),
     StructField("signature", BinaryType()),
     StructField("bands", ArrayType(LongType())),
+    StructField("sketch", BinaryType()),
 ])
 
 
@@ -79,13 +83,15 @@ def describe_set(text: str | None):
     """The row of ``SETS`` for one text."""
     elements = shingle_set(text)
     if not len(elements):
-        return 0, 0, 0, b"", []
+        return 0, 0, 0, b"", [], b""
     ends = np.array([len(elements)])
     whole = [int(span_hashes(x, ends * 0, ends).view(np.int64)[0]) for x in (elements, mix(elements))]
     slots = super_minhash(elements)
     firsts = np.arange(BANDS) * BAND_SLOTS
     bands = span_hashes(slots, firsts, firsts + BAND_SLOTS).view(np.int64)
-    return len(elements), *whole, (slots & np.uint64(255)).astype(np.uint8).tobytes(), bands.tolist()
+    sketch = np.unique((elements >> np.uint64(32)).astype(np.uint32))[:SKETCH]
+    return (len(elements), *whole, (slots & np.uint64(255)).astype(np.uint8).tobytes(), bands.tolist(),
+            sketch.tobytes())
 
 
 def start_describing():
@@ -132,19 +138,60 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, text_col: str, similarity:
     return stored(both.mapInArrow(confirm, "a long, b long"), folder, f"{name}-links")
 
 
-def pairs_across_groups(members: list[dict], least: float, similarity: float) -> list[tuple[int, int]]:
-    """Pairs of one block of a bucket that lie in different groups and look similar enough."""
+class Sketches:
+    """The sketches of one block, compared one with many.
+
+    Two sketches are compared up to the smaller of their largest hashes: below
+    it both sets are complete, so sets kept whole are compared exactly.
+    """
+
+    def __init__(self, sketches: list[bytes]):
+        lengths = np.array([len(s) // 4 for s in sketches])
+        values, places = np.unique(np.frombuffer(b"".join(sketches), np.uint32), return_inverse=True)
+        self.none = len(values)     # stands after the end of a row
+        self.table = np.full((len(sketches), lengths.max()), self.none, np.int32)
+        self.table[np.arange(lengths.max()) < lengths[:, None]] = places
+        self.limits = np.where(lengths < SKETCH, self.none - 1, self.table[:, -1])
+        self.marks = np.zeros(self.none + 1, bool)
+
+    def compare(self, one: int, others: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each other set, whether it may reach the similarity and whether it surely does."""
+        own, rows = self.table[one], self.table[others]
+        limits = np.minimum(self.limits[one], self.limits[others])
+        inside = rows <= limits[:, None]
+        self.marks[own] = True
+        both = (self.marks[rows] & inside).sum(axis=1)
+        self.marks[own] = False
+        union = np.searchsorted(own, limits, "right") + inside.sum(axis=1) - both
+        # One shingle for equal short hashes, and four standard deviations where sets are cut.
+        slack = 1 + np.where(limits < self.none - 1, 4 * np.sqrt(similarity * (1 - similarity) * union), 0)
+        return both + slack >= similarity * union, both - slack >= similarity * union
+
+
+def pairs_across_groups(members: list[dict], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of one block of a bucket that lie in different groups and may be similar enough.
+
+    A sure pair joins its groups here, so no second pair of them is returned.
+    """
     members = list({m["node"]: m for m in members}.values())
     roots = np.array([m["root"] for m in members])
     sizes = np.array([m["n_shingles"] for m in members])
     own = np.frombuffer(b"".join(m["signature"] for m in members), np.uint8).reshape(-1, SLOTS)
+    sketches = Sketches([m["sketch"] for m in members])
     found = []
     for i in range(1, len(members)):
         at = np.flatnonzero((roots[:i] != roots[i]) & (np.minimum(sizes[:i], sizes[i])
                                                        >= similarity * np.maximum(sizes[:i], sizes[i])))
-        for j in at[(own[at] == own[i]).mean(axis=1) >= least] if len(at) else ():
-            a, b = members[i]["node"], members[j]["node"]
-            found.append((max(a, b), min(a, b)))
+        at = at[(own[at] == own[i]).mean(axis=1) >= similarity - ESTIMATE_MARGIN] if len(at) else at
+        if not len(at):
+            continue
+        possible, sure = sketches.compare(i, at, similarity)
+        chosen = []
+        for root, first in zip(*np.unique(roots[at[sure]], return_index=True)):
+            chosen.append(at[sure][first])
+            roots[roots == root] = roots[i]
+        chosen.extend(j for j in at[possible & ~sure] if roots[j] != roots[i])
+        found.extend((max(a, b), min(a, b)) for a, b in ((members[i]["node"], members[j]["node"]) for j in chosen))
     return found
 
 
@@ -188,17 +235,18 @@ def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: st
     mixed = members.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter(
         "low != high").drop("low", "high")
     parts = F.ceil(F.col("size") / block).cast("int")
-    open_members = (members.join(mixed, "value").withColumn("part", F.pmod(F.xxhash64("node"), parts))
-                    .join(nodes.select("node", "n_shingles", "signature"), "node")
+    unsettled = stored(members.join(mixed, "value"), folder, "unsettled")
+    described = sets.select(F.col("text_id").alias("node"), "n_shingles", "signature", "sketch").join(
+        unsettled.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    open_members = (unsettled.withColumn("part", F.pmod(F.xxhash64("node"), parts)).join(described, "node")
                     .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
                     .withColumns({"x": F.least("part", "other"), "y": F.greatest("part", "other")}))
     blocks = open_members.groupBy("value", "x", "y").agg(F.collect_list(
-        F.struct("node", "root", "n_shingles", "signature")).alias("members")).select("members")
+        F.struct("node", "root", "n_shingles", "signature", "sketch")).alias("members")).select("members")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = {p for members in batch.column(0) for p in pairs_across_groups(
-                members.as_py(), similarity - ESTIMATE_MARGIN, similarity)}
+            pairs = {p for members in batch.column(0) for p in pairs_across_groups(members.as_py(), similarity)}
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     across = blocks.mapInArrow(compare, "a long, b long").distinct()

@@ -170,6 +170,45 @@ def test_network_learns_languages_held_out(spark, data_root):
     assert network.predict([None, "", "12 %"]) == [["und"] * 3, [0.0] * 3]
 
 
+def test_blocks_list_one_link_between_groups_and_no_near_misses():
+    """A large invented group of altered copies: the links found must join what exact comparison joins."""
+    rng = near_dedup.np.random.default_rng(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for n in range(120):
+        words = list(base)
+        for at in rng.choice(150, rng.integers(1, 5), replace=False):
+            words[at] = f"x{n}-{at}"
+        texts.append(" ".join(words))
+    members = []
+    for node, text in enumerate(texts):
+        size, _, _, signature, _, sketch = near_dedup.describe_set(text)
+        members.append({"node": node, "root": node, "n_shingles": size, "signature": signature, "sketch": sketch})
+    sets = [set(near_dedup.shingle_set(t).tolist()) for t in texts]
+
+    def similar(a, b):
+        return 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+
+    def groups(pairs):
+        root = list(range(len(texts)))
+        for a, b in pairs:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(i for i, r in enumerate(root) if r == top) for top in set(root)}
+
+    listed = near_dedup.pairs_across_groups(members, 0.75)
+    wanted = [(a, b) for a in range(len(texts)) for b in range(a) if similar(a, b)]
+    assert groups(p for p in listed if similar(*p)) == groups(wanted)
+    assert len(listed) < 3 * len(texts) < len(wanted) / 5
+
+
+def test_cut_sketches_keep_similar_long_sets():
+    values = near_dedup.np.sort(near_dedup.mix(near_dedup.np.arange(1, 40001, dtype="uint64")))
+    cut = [near_dedup.np.unique((v >> near_dedup.np.uint64(32)).astype("uint32"))[:near_dedup.SKETCH].tobytes()
+           for v in (values, values[values % 10 < 8], values[values % 2 == 0])]     # similarity 0.8 and 0.5 to the first
+    possible, sure = near_dedup.Sketches(cut).compare(0, near_dedup.np.array([1, 2]), 0.75)
+    assert possible.tolist() == [True, False] and not sure[1]
+
+
 @pytest.mark.parametrize("operator", [dedup_lines, drop_repeated_passages, near_duplicate_groups, judge_quality])
 def test_empty_tables_stay_empty(docs, operator):
     assert operator(docs.limit(0)).count() == 0
