@@ -98,13 +98,16 @@ def start_describing():
     return lambda texts: list(zip(*map(describe_set, texts))) or [[] for _ in SETS]
 
 
+def small_ids(ids: DataFrame, at_most: int) -> DataFrame:
+    """The ids, sent to every task where their number allows it."""
+    return F.broadcast(ids) if at_most <= BROADCAST_IDS else ids
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, text_col: str, similarity: float, folder: str,
                   name: str) -> DataFrame:
     """The pairs (a, b) of text hashes whose full shingle sets reach the similarity."""
     pairs = stored(pairs, folder, f"{name}-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    if 2 * pairs.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = small_ids(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), 2 * pairs.count())
     texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_id"))
     texts = stored(texts.join(wanted, F.col("text_id") == F.col("node"), "left_semi").groupBy("text_id")
                    .agg(F.any_value("text").alias("text")), folder, f"{name}-texts")
@@ -232,12 +235,14 @@ def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: st
 
     # What is left: buckets whose nodes still lie in several groups.
     members = stored(root_of(buckets.select("value", "size", "node"), "node", roots), folder, "members")
-    mixed = members.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter(
-        "low != high").drop("low", "high")
+    # Of buckets with the same nodes, as similar texts share several, one is enough.
+    mixed = members.groupBy("value", "size").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.bit_xor(F.xxhash64("node")).alias("nodes")).filter(
+        "low != high").groupBy("size", "nodes").agg(F.min("value").alias("value")).select("value")
     parts = F.ceil(F.col("size") / block).cast("int")
     unsettled = stored(members.join(mixed, "value"), folder, "unsettled")
     described = sets.select(F.col("text_id").alias("node"), "n_shingles", "signature", "sketch").join(
-        unsettled.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+        small_ids(unsettled.select("node").distinct(), unsettled.count()), "node", "left_semi").dropDuplicates(["node"])
     open_members = (unsettled.withColumn("part", F.pmod(F.xxhash64("node"), parts)).join(described, "node")
                     .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
                     .withColumns({"x": F.least("part", "other"), "y": F.greatest("part", "other")}))
