@@ -48,23 +48,32 @@ def fill_shares(nodes: DataFrame, parent: list[str]) -> DataFrame:
         F.col("weight") * (F.col("budget") - spent) / open_weight)).drop("full")
 
 
+def weight_map(weights: dict[tuple[str, ...], float]) -> Column:
+    """Weights by path as a map column."""
+    return F.create_map(*[x for path, w in weights.items() for x in (F.lit("\x1f".join(path)), F.lit(float(w)))]) \
+        if weights else F.lit(None).cast("map<string,double>")
+
+
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], budget: float,
-                 max_epochs: int) -> DataFrame:
+                 max_epochs: int, others: dict[tuple[str, ...], float] | None = None) -> DataFrame:
     """The budget of each leaf (levels, tokens): adds ``given`` tokens.
 
-    ``weights`` maps a path from the root to its weight among its siblings;
-    paths that are not named weigh 1, and weights of 0 keep a branch out.
+    ``weights`` maps a path from the root to its weight among its siblings.
+    ``others`` maps a parent's path to the weight that all its children not
+    named in ``weights`` share alike; without it each of them weighs 1.
+    Weights of 0 keep a branch out.
     """
-    named = F.create_map(*[x for path, w in weights.items() for x in (F.lit("\x1f".join(path)), F.lit(float(w)))]) \
-        if weights else F.lit(None).cast("map<string,double>")
+    named, shared = weight_map(weights), weight_map(others or {})
     path = lambda depth: F.concat_ws("\x1f", *levels[:depth])
     usable = leaves
     for depth in range(1, len(levels) + 1):
-        usable = usable.filter(F.coalesce(named[path(depth)], F.lit(1.0)) > 0)
+        usable = usable.filter(F.coalesce(named[path(depth)], shared[path(depth - 1)], F.lit(1.0)) > 0)
     given = usable.select(F.lit(float(budget)).alias("budget")).distinct()
     for depth in range(1, len(levels) + 1):
         nodes = usable.groupBy(*levels[:depth]).agg((F.sum("tokens") * float(max_epochs)).alias("capacity"))
-        nodes = nodes.withColumns({"weight": F.coalesce(named[path(depth)], F.lit(1.0)), "name": path(depth)})
+        unnamed = F.count(F.when(named[path(depth)].isNull(), 1)).over(Window.partitionBy(*levels[:depth - 1]))
+        nodes = nodes.withColumns({
+            "weight": F.coalesce(named[path(depth)], shared[path(depth - 1)] / unnamed, F.lit(1.0)), "name": path(depth)})
         nodes = nodes.join(given, levels[:depth - 1]) if depth > 1 else nodes.withColumn("budget", F.lit(float(budget)))
         given = fill_shares(nodes, levels[:depth - 1]).select(*levels[:depth], F.col("given").alias("budget"))
     return usable.join(given.withColumnRenamed("budget", "given"), levels)
@@ -72,11 +81,12 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str,
 
 def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str, ...], float],
                 share: float = 0.5, max_epochs: int = 3, seed: int = 0, text_col: str = "text",
-                doc_col: str = "doc_id") -> DataFrame:
+                doc_col: str = "doc_id", others: dict[tuple[str, ...], float] | None = None) -> DataFrame:
     """The chosen documents with ``copies``, how often training reads each of them.
 
     ``levels`` names the tree's levels from the root with a column for each;
-    the budget is ``share`` of the corpus's tokens.  Adds leaf (the path) and
+    the budget is ``share`` of the corpus's tokens; ``weights`` and ``others``
+    are those of ``leaf_budgets``.  Adds leaf (the path) and
     copies; input columns of these names are replaced.
     """
     folder = run_folder(docs.sparkSession, "mixing")
@@ -90,7 +100,7 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[
     bins = stored(bins, folder, "bins")
     leaves = bins.groupBy(*names).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
-    plan = leaf_budgets(leaves, names, weights, share * total, max_epochs)
+    plan = leaf_budgets(leaves, names, weights, share * total, max_epochs, others)
     plan = stored(plan.withColumn("epochs", F.floor(F.col("given") / F.col("tokens")).cast("int"))
                   .withColumn("rest", F.col("given") - F.col("epochs") * F.col("tokens"))
                   .select(*names, "epochs", "rest"), folder, "plan")

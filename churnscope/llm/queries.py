@@ -85,8 +85,10 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Target mix of a general corpus: long texts first, half of each class in English, sources alike.
+# Texts without a language and those in any other language share one small weight beside the named ones.
 LENGTH_CLASSES = {"long": 0.5, "medium": 0.35, "short": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
+OTHER_LANGUAGES = 0.02
 
 
 def length_class(text: Column) -> Column:
@@ -100,7 +102,7 @@ def corpus_mix(docs: DataFrame) -> DataFrame:
     weights = {(d,): w for d, w in LENGTH_CLASSES.items()}
     weights |= {(d, x): w for d in LENGTH_CLASSES for x, w in LANGUAGE_WEIGHTS.items()}
     levels = {"domain": length_class(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
-    return mix_sources(docs, levels, weights)
+    return mix_sources(docs, levels, weights, others={(d,): OTHER_LANGUAGES for d in LENGTH_CLASSES})
 
 
 def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from churnscope.llm.decontaminate import drop_contaminated, find_benchmark_text
 from churnscope.llm.line_dedup import dedup_lines
 from churnscope.llm.near_dedup import near_duplicate_groups
 from churnscope.llm.quality_rules import judge_quality
+from churnscope.llm.queries import LANGUAGE_WEIGHTS, OTHER_LANGUAGES, corpus_mix
 from churnscope.llm.substring_dedup import drop_repeated_passages
 from churnscope.llm.url_filter import filter_urls
 
@@ -154,6 +155,15 @@ def test_budgets_fill_siblings_before_ancestors(spark):
     assert given == pytest.approx({"x": 10, "y": 190, "z": 200})
 
 
+def test_unlabelled_texts_take_a_small_share_of_the_mix(spark):
+    langs = ["en", "de", "fr", "es", None, "it"] * 200
+    texts = [(i, f"{i} " + "word " * 99, lang, "s", None) for i, lang in enumerate(langs)]
+    chosen = corpus_mix(spark.createDataFrame(texts, SCHEMA)).groupBy("lang").agg(F.sum("copies").alias("n")).collect()
+    read = {r.lang: r.n / sum(x.n for x in chosen) for r in chosen}
+    named = {x: w / (1 + OTHER_LANGUAGES) for x, w in LANGUAGE_WEIGHTS.items()}
+    assert read == pytest.approx(named | {None: 0.01, "it": 0.01}, abs=0.005)
+
+
 def test_mix_reaches_the_budget(docs):
     chosen = mixing.mix_sources(docs, {"source": F.col("source")}, {}, share=0.5)
     total = docs.select(F.sum(mixing.token_count(F.col("text")))).first()[0]
