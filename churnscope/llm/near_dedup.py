@@ -19,7 +19,8 @@ a probability of 8 in a million, more similar pairs less often.
 
 Defined results: texts without words have an empty set and stay alone; texts
 of fewer than five words have one shingle; rows that share an id are one
-document; documents without an id group but are never a group's first.
+document; documents without an id group but are never marked as a group's
+first.  ``first_of_each_group`` keeps one row of every group, ids or not.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from churnscope.llm.components import group_roots, stored
+from churnscope.llm.lines import stripped
 from churnscope.llm.texts import LOWER_TABLE, map_texts, mix, raw_word_hashes, span_hashes, window_hashes
 from churnscope.session import run_folder
 
@@ -198,17 +200,18 @@ def pairs_across_groups(members: list[dict], similarity: float) -> list[tuple[in
     return found
 
 
-def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text",
-                          similarity: float = 0.75, block: int = 2000) -> DataFrame:
-    """Every document row with n_shingles, component_id and kept, other columns unchanged.
+def grouped_sets(docs: DataFrame, doc_col: str, text_col: str, similarity: float, block: int,
+                 folder: str) -> tuple[DataFrame, DataFrame]:
+    """The shingle set of every row, and the group (root) of every distinct set that is not empty.
 
-    component_id is the smallest document id of the group; kept marks it.
+    ``first`` is the smallest (no_id, doc, text_id) of a set's rows, so rows
+    without an id come last.
     """
-    folder = run_folder(docs.sparkSession, "near_dedup")
     rows = docs.select(F.col(doc_col).alias("doc"), F.xxhash64(text_col).alias("text_id"), F.col(text_col).alias("t"))
     sets = stored(map_texts(rows, "t", SETS, start_describing, ["doc", "text_id"]), folder, "sets")
     nodes = stored(sets.filter("n_shingles > 0").groupBy("set_1", "set_2").agg(
-        F.min("text_id").alias("node"), F.min("doc").alias("first_doc"), F.any_value("n_shingles").alias("n_shingles"),
+        F.min("text_id").alias("node"), F.min(F.struct(F.isnull("doc").alias("no_id"), "doc", "text_id")).alias("first"),
+        F.any_value("n_shingles").alias("n_shingles"),
         F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands")), folder, "nodes")
 
     # Star links: every node with the hub of each of its buckets.  The hub is
@@ -260,9 +263,19 @@ def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: st
         F.col("ra").alias("a"), F.col("root").alias("b"))
     tops = group_roots(between, f"{folder}/all-groups")
 
-    grouped = root_of(root_of(nodes.select("node", "set_1", "set_2", "first_doc"), "node", roots)
-                      .withColumnRenamed("root", "top"), "top", tops)
-    firsts = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    return sets, root_of(root_of(nodes.select("node", "set_1", "set_2", "first"), "node", roots)
+                         .withColumnRenamed("root", "top"), "top", tops)
+
+
+def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text",
+                          similarity: float = 0.75, block: int = 2000) -> DataFrame:
+    """Every document row with n_shingles, component_id and kept, other columns unchanged.
+
+    component_id is the smallest document id of the group; kept marks it.
+    """
+    folder = run_folder(docs.sparkSession, "near_dedup")
+    sets, grouped = grouped_sets(docs, doc_col, text_col, similarity, block, folder)
+    firsts = grouped.groupBy("root").agg(F.min("first.doc").alias("component_id"))
     found = stored(grouped.join(firsts, "root").select("set_1", "set_2", "component_id"), folder, "groups")
     judged = sets.select("doc", "text_id", "n_shingles", "set_1", "set_2").distinct().join(
         found, ["set_1", "set_2"], "left").select(
@@ -273,3 +286,25 @@ def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: st
             .join(judged, F.col(doc_col).eqNullSafe(F.col("doc")) & (F.col("row_text_id") == F.col("text_id")))
             .select(*[F.col(f"`{c}`") for c in kept], "n_shingles", "component_id",
                     F.coalesce(F.col("component_id") == F.col("doc"), F.lit(False)).alias("kept")))
+
+
+def first_of_each_group(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text",
+                        similarity: float = 0.75, block: int = 2000) -> DataFrame:
+    """One row of each group of near copies, columns unchanged.
+
+    The smallest id stays, rows without an id coming last; then the smallest
+    text hash and, of rows equal in both, the smallest row.  Texts without
+    words have no copies: they stay, once per id.
+    """
+    folder = run_folder(docs.sparkSession, "near_dedup")
+    sets, grouped = grouped_sets(docs, doc_col, text_col, similarity, block, folder)
+    firsts = grouped.groupBy("root").agg(F.min("first").alias("first")).select("first.doc", "first.text_id")
+    wordless = sets.filter("n_shingles = 0 AND doc IS NOT NULL").groupBy("doc").agg(F.min("text_id").alias("text_id"))
+    chosen = stored(firsts.unionByName(wordless).select(F.xxhash64("doc").alias("id_hash"), "text_id"), folder, "chosen")
+
+    # Repeated rows merge before the shuffle, and the join uses the same partitions.
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    once = docs.groupBy(F.xxhash64(doc_col).alias("id_hash"), F.xxhash64(text_col).alias("text_id")).agg(
+        F.min(document).alias("document"))
+    nameless = docs.filter(F.col(doc_col).isNull() & (stripped(F.coalesce(F.col(text_col), F.lit(""))) == ""))
+    return once.join(chosen, ["id_hash", "text_id"], "left_semi").select("document.*").unionByName(nameless)

@@ -15,7 +15,7 @@ from churnscope.llm.components import stored
 from churnscope.llm.decontaminate import drop_contaminated
 from churnscope.llm.language_id import keep_known_languages, train_network
 from churnscope.llm.line_dedup import dedup_lines
-from churnscope.llm.near_dedup import near_duplicate_groups
+from churnscope.llm.near_dedup import first_of_each_group
 from churnscope.llm.queries import corpus_mix, read
 from churnscope.session import run_folder
 
@@ -32,7 +32,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
-    return near_duplicate_groups(docs).filter("kept").select(*docs.columns)
+    return first_of_each_group(docs)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnscope.llm import chat_format, language_id, licenses, mixing, near_dedup
 from churnscope.llm.decontaminate import drop_contaminated, find_benchmark_text
 from churnscope.llm.line_dedup import dedup_lines
-from churnscope.llm.near_dedup import near_duplicate_groups
+from churnscope.llm.near_dedup import first_of_each_group, near_duplicate_groups
 from churnscope.llm.quality_rules import judge_quality
 from churnscope.llm.queries import LANGUAGE_WEIGHTS, OTHER_LANGUAGES, corpus_mix
 from churnscope.llm.substring_dedup import drop_repeated_passages
@@ -85,6 +85,17 @@ def test_near_copies_share_the_smallest_id(docs):
     assert all(got[i] == (i, True) for i in (*range(12), 42, 43, 44, 47))
 
 
+def test_one_row_of_each_group_stays(spark):
+    near = " ".join(f"w{i}" for i in range(60))
+    texts = [(7, near), (3, near + " end"), (3, near + " end"), (None, near), (None, "no id, no copy"),
+             (None, "no id, two copies"), (None, "no id, two copies"), (9, "alone"), (None, None), (None, " "), (8, "")]
+    left = first_of_each_group(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert left.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted([
+        (3, near + " end"), (None, "no id, no copy"), (None, "no id, two copies"), (9, "alone"), (None, None),
+        (None, " "), (8, "")], key=repr)
+
+
 def test_signature_estimates_similarity():
     a = near_dedup.mix(near_dedup.np.arange(1000, dtype="uint64"))
     left, right = near_dedup.super_minhash(a[:800]), near_dedup.super_minhash(a[200:])
