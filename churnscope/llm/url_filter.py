@@ -114,22 +114,24 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_pages: DataFram
     # Keys of rules that could fit: the host's last labels with each length of path prefix.
     fitting = [F.when(F.char_length(path) >= n, F.concat(F.substring_index(host, ".", -m), F.substring(path, 1, n)))
                for m in range(1, labels + 1) for n in starts]
-    rule_key, page_key = (lambda k: F.concat(F.lit("rule "), k)), (lambda h, p: F.concat(F.lit("page "), h, p))
+    rule_key = lambda k: F.concat(F.lit("rule "), k)
+    # NULL for pages without an address, which would otherwise all share one key.
+    page_key = lambda url, h, p: F.when(url.contains("://"), F.concat(F.lit("page "), h, p))
+    own_key, listed_url = page_key(F.col(url_col), host, path), F.col("url")
 
-    seen = address.select(F.explode(F.array(*map(rule_key, fitting), page_key(host, path))).alias("key")).filter(
-        "key IS NOT NULL")
-    listed_pages = blocked_pages.select(page_key(host_of(F.col("url")), path_of(F.col("url"))).alias("key"))
+    seen = address.select(F.explode(F.array(*map(rule_key, fitting), own_key)).alias("key"))
+    listed_pages = blocked_pages.select(page_key(listed_url, host_of(listed_url), path_of(listed_url)).alias("key"))
     listed_rules = pages.sparkSession.createDataFrame([(f"rule {r}",) for r in rules], "key string")
     keys = seen.withColumn("listed", F.lit(False)).unionByName(
-        listed_pages.unionByName(listed_rules).withColumn("listed", F.lit(True)))
+        listed_pages.unionByName(listed_rules).withColumn("listed", F.lit(True))).filter("key IS NOT NULL")
     cascade = FilterCascade(keys.select(key_hashes(F.col("key")).alias("h"), "listed").select("h.*", "listed"), folder)
 
     action = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.lit(None).cast(
         "map<string,string>")
-    page_hash = key_hashes(page_key(host, path))
+    page_hash = key_hashes(own_key)
     if cascade.fits:
         listed_rule = lambda k: k.isNotNull() & cascade.contains(key_hashes(rule_key(k)))
-        page_blocked = cascade.contains(page_hash)
+        page_blocked = own_key.isNotNull() & cascade.contains(page_hash)
         found = address
     else:
         listed = cascade.keys.filter("listed").select(F.struct("h1", "h2").alias("listed_key"))

@@ -153,7 +153,7 @@ def test_reply_tree_takes_the_best_branch_and_reads_back(spark):
 def test_url_rules_and_listed_pages(spark):
     urls = ["http://A.example.com/en/x?q", "https://www.example.com/en/", "http://b.org/p?x=1", "http://b.org/q", None, "b.org/p"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id int, url string, host string")
-    listed = spark.createDataFrame([("http://b.org/p",)], "url string")
+    listed = spark.createDataFrame([("http://b.org/p",), (None,), ("b.org/p",), ("http://",)], "url string")
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     got = [(r.host, r.rule, r.verdict) for r in filter_urls(pages, rules, listed).orderBy("page_id").collect()]
     assert got == [("a.example.com", "example.com/en/", "block"), ("www.example.com", "www.example.com/en/", "allow"),
