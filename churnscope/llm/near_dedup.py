@@ -14,8 +14,10 @@ are compared with each other, in blocks.  There a sketch of each set rules out
 near misses, and one link joins two groups, so the pairs to confirm do not
 grow with the square of a group.
 
-With the default 31 bands of 4 slots a pair at similarity 0.75 is missed with
-a probability of 8 in a million, more similar pairs less often.
+With the default 31 bands of 4 slots a pair at similarity 0.75 is no candidate
+with a probability of 8 in a million, and the estimates that rule out near
+misses drop it with 2 in a million at most: together 10 in a million, for more
+similar pairs less.
 
 Defined results: texts without words have an empty set and stay alone; texts
 of fewer than five words have one shingle; rows that share an id are one
@@ -41,7 +43,7 @@ from churnscope.session import run_folder
 SLOTS = 383     # a prime, so that multiples of any step visit every slot
 BANDS, BAND_SLOTS = 31, 4   # the other slots only sharpen the similarity estimate
 BROADCAST_IDS = 2_000_000   # text ids sent to every task; beyond it texts are shuffled to their ids
-ESTIMATE_MARGIN = 0.08  # about four standard deviations of the similarity estimate at 0.75
+ESTIMATE_MARGIN = 0.11  # about five standard deviations of the similarity estimate at 0.75
 SKETCH = 2048   # smallest shingle hashes kept of each set; sets up to this size are kept whole
 
 SETS = StructType([
@@ -168,8 +170,8 @@ class Sketches:
         both = (self.marks[rows] & inside).sum(axis=1)
         self.marks[own] = False
         union = np.searchsorted(own, limits, "right") + inside.sum(axis=1) - both
-        # One shingle for equal short hashes, and four standard deviations where sets are cut.
-        slack = 1 + np.where(limits < self.none - 1, 4 * np.sqrt(similarity * (1 - similarity) * union), 0)
+        # One shingle for equal short hashes, and five standard deviations where sets are cut.
+        slack = 1 + np.where(limits < self.none - 1, 5 * np.sqrt(similarity * (1 - similarity) * union), 0)
         return both + slack >= similarity * union, both - slack >= similarity * union
 
 

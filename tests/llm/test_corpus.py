@@ -222,6 +222,17 @@ def test_blocks_list_one_link_between_groups_and_no_near_misses():
     assert len(listed) < 3 * len(texts) < len(wanted) / 5
 
 
+def test_low_estimates_do_not_rule_out_similar_sets():
+    """The signature of the second text is altered for the test, to agree in 65.5 % of the slots."""
+    words = [f"w{i}" for i in range(100)]
+    (size, _, _, signature, _, sketch), (other_size, *_, other_sketch) = (
+        near_dedup.describe_set(" ".join(w)) for w in (words, words[:90]))
+    low = bytes(b ^ (i < 132) for i, b in enumerate(signature))
+    members = [{"node": 1, "root": 1, "n_shingles": size, "signature": signature, "sketch": sketch},
+               {"node": 2, "root": 2, "n_shingles": other_size, "signature": low, "sketch": other_sketch}]
+    assert near_dedup.pairs_across_groups(members, 0.75) == [(2, 1)]
+
+
 def test_cut_sketches_keep_similar_long_sets():
     values = near_dedup.np.sort(near_dedup.mix(near_dedup.np.arange(1, 40001, dtype="uint64")))
     cut = [near_dedup.np.unique((v >> near_dedup.np.uint64(32)).astype("uint32"))[:near_dedup.SKETCH].tobytes()
