@@ -30,31 +30,25 @@ def count_of(text: Column, characters: str) -> Column:
 def repeated_window_words(words: Column, n_words: Column) -> Column:
     """Words lying in three-word windows that occur more than once in the text.
 
-    Window hashes and their places are packed into one sortable number; equal
-    neighbours after sorting are repeats.  The place takes only the bits that
-    the text needs, so all others stay with the hash.
+    Windows are sorted by their 64-bit hash, each with its place; equal
+    neighbours are repeats.
     """
-    place_bits = F.ceil(F.log2(n_words.cast("double") + 1)).cast("int")
-
-    def packed(ws: Column, bits: Column) -> Column:
+    def placed(ws: Column) -> Column:
         window = lambda i: F.xxhash64(F.get(ws, i), F.get(ws, i + 1), F.get(ws, i + 2))
-        return F.sort_array(F.transform(
-            F.sequence(F.lit(0), F.size(ws) - 3),
-            lambda i: F.call_function("shiftleft", window(i), bits).bitwiseOR(i.cast("long"))))
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(ws) - 3),
+                                        lambda i: F.struct(window(i).alias("hash"), i.alias("place"))))
 
-    def repeats(sorted_windows: Column, bits: Column) -> Column:
-        hashed = lambda x: F.call_function("shiftright", x, bits)
+    def repeats(sorted_windows: Column) -> Column:
         again = F.filter(sorted_windows, lambda x, i: (
-            F.coalesce(hashed(x) == hashed(F.get(sorted_windows, i + 1)), F.lit(False))
-            | ((i > 0) & (hashed(x) == hashed(F.get(sorted_windows, i - 1))))))
-        return F.sort_array(F.transform(again, lambda x: x - F.call_function("shiftleft", hashed(x), bits)))
+            F.coalesce(x["hash"] == F.get(sorted_windows, i + 1)["hash"], F.lit(False))
+            | ((i > 0) & (x["hash"] == F.get(sorted_windows, i - 1)["hash"]))))
+        return F.sort_array(F.transform(again, lambda x: x["place"]))
 
     def covered(places: Column) -> Column:
         own = F.transform(places, lambda x, i: F.coalesce(F.least(F.get(places, i + 1) - x, F.lit(3)), F.lit(3)))
         return F.aggregate(own, F.lit(0).cast("long"), lambda a, x: a + x)
 
-    counted = let(place_bits, lambda bits: let(
-        let(words, lambda ws: packed(ws, bits)), lambda s: let(repeats(s, bits), covered)))
+    counted = let(let(words, placed), lambda s: let(repeats(s), covered))
     return F.when(n_words >= 3, counted).otherwise(F.lit(0).cast("long"))
 
 

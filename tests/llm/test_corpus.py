@@ -12,7 +12,7 @@ from churnscope.llm import chat_format, language_id, licenses, mixing, near_dedu
 from churnscope.llm.decontaminate import drop_contaminated, find_benchmark_text
 from churnscope.llm.line_dedup import dedup_lines
 from churnscope.llm.near_dedup import first_of_each_group, near_duplicate_groups
-from churnscope.llm.quality_rules import judge_quality
+from churnscope.llm.quality_rules import judge_quality, repeated_window_words
 from churnscope.llm.queries import LANGUAGE_WEIGHTS, OTHER_LANGUAGES, corpus_mix
 from churnscope.llm.substring_dedup import drop_repeated_passages
 from churnscope.llm.url_filter import filter_urls
@@ -126,6 +126,12 @@ def test_quality_rules_count_and_reject(docs, rows):
         assert r.base_failed == (len(words) < 50 or 2 * len(again) > len(words)) and r.kept == (not r.base_failed)
 
 
+def test_long_texts_without_repeats_have_none(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(4_300_000)), lambda i: i.cast("string"))
+    row = spark.range(1).select(words.alias("words"))
+    assert row.select(repeated_window_words(F.col("words"), F.size("words").cast("long"))).first()[0] == 0
+
+
 @pytest.mark.parametrize("text,score,ids", [
     ("MIT", 1.0, {"mit"}), ("GPL-2.0 OR MIT AND CC-BY-NC-4.0", 0.4, {"gpl-2.0", "mit", "cc-by-nc-4.0"}),
     ("(GPL-2.0 OR MIT) AND Apache-2.0", 1.0, {"gpl-2.0", "mit", "apache-2.0"}),
