@@ -69,10 +69,10 @@ def reply_branches(messages: DataFrame, folder: str, branches: int = 1) -> DataF
     leaves = step.filter("up IS NULL").join(answered, ["tree", "id"], "left_anti")
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("size")), F.desc("size"), "id")
     chosen = leaves.withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= branches)
-    path = chosen.select("tree", F.col("id").alias("leaf"), "id")
-    for jump in steps:
+    path = stored(chosen.select("tree", F.col("id").alias("leaf"), "id"), folder, "path-0")
+    for n, jump in enumerate(steps[:-1], 1):    # nothing is left to jump to in the last step
         ahead = path.join(jump.select("tree", "id", "up"), ["tree", "id"]).filter("up IS NOT NULL")
-        path = path.unionByName(ahead.select("tree", "leaf", F.col("up").alias("id")))
+        path = stored(path.unionByName(ahead.select("tree", "leaf", F.col("up").alias("id"))), folder, f"path-{n}")
     return path.join(step.select("tree", "id", (F.col("size") - 1).alias("depth")), ["tree", "id"]).join(
         rows.select("tree", "id", "message"), ["tree", "id"])
 

@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.clustering import cluster_vectors
 from churnscope.llm.decontaminate import find_benchmark_text
+from churnscope.llm.fill_in_middle import fill_in_middle, restore
 from churnscope.llm.language_id import held_out, identify_language, train_network
 from churnscope.llm.licenses import scan_licenses
 from churnscope.llm.line_dedup import dedup_lines
 from churnscope.llm.mixing import mix_sources
 from churnscope.llm.near_dedup import near_duplicate_groups
+from churnscope.llm.personal_data import KINDS, find_personal_data
 from churnscope.llm.quality_rules import judge_quality
 from churnscope.llm.substring_dedup import drop_repeated_passages
 from churnscope.llm.texts import sha256_of_text
@@ -127,3 +130,32 @@ def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_urls(read(spark, tables_dir, "pages", "page_id", "url"), CRAWL_RULES,
                        littered_pages(read(spark, tables_dir, "pages", "url", "html"))).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def centroid_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each vector, its distance, and how tight clusters are."""
+    members, centroids = cluster_vectors(read(spark, tables_dir, "embeddings", "vec_id", "embedding"))
+    numbers = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    total = centroids.agg(F.try_sum("inertia").alias("inertia"))
+    described = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"),
+                                 sha256_of_text(numbers).alias("centroid_sha256"))
+    return members.join(F.broadcast(described), "cluster").join(F.broadcast(total)).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def middle_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in its middle, with digests of the text and its restoration."""
+    docs = fill_in_middle(read(spark, tables_dir, "documents", "doc_id", "text"), carry=["doc_id"])
+    return docs.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       sha256_of_text(F.col("output")).alias("output_sha256"),
+                       sha256_of_text(restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data in each document, by fixed forms and by learnt contexts."""
+    docs = find_personal_data(read(spark, tables_dir, "documents", "doc_id", "text"), carry=["doc_id"])
+    listed = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.col("base_spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return docs.select("doc_id", *counts, sha256_of_text(listed("base_spans")).alias("base_sha256"),
+                       listed("spans").alias("spans"))
