@@ -18,8 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_lgamma = np.vectorize(math.lgamma, otypes=[float])
-_erfc = np.vectorize(math.erfc, otypes=[float])
+
+def _each(function, x: np.ndarray) -> np.ndarray:
+    """Apply a scalar function to every element."""
+    return np.fromiter(map(function, x.ravel()), float, x.size).reshape(x.shape)
 
 
 def _beta_fraction(a, b, x):
@@ -47,7 +49,7 @@ def incomplete_beta(a, b, x):
     inner = (x > 0) & (x < 1)
     if inner.any():
         ai, bi, xi = a[inner], b[inner], x[inner]
-        front = np.exp(_lgamma(ai + bi) - _lgamma(ai) - _lgamma(bi)
+        front = np.exp(_each(math.lgamma, ai + bi) - _each(math.lgamma, ai) - _each(math.lgamma, bi)
                        + ai * np.log(xi) + bi * np.log1p(-xi))
         direct = xi < (ai + 1.0) / (ai + bi + 2.0)
         res = np.empty_like(xi)
@@ -78,7 +80,7 @@ def _normal_quantile(p):
         1 + 1.432788 * z + 0.189269 * z * z + 0.001308 * z ** 3)
     z = np.where(q < 0.5, -z, z)
     for _ in range(6):
-        cdf = 0.5 * _erfc(-z / math.sqrt(2.0))
+        cdf = 0.5 * _each(math.erfc, -z / math.sqrt(2.0))
         pdf = np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
         z = z - (cdf - q) / pdf
     return z
