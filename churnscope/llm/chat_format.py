@@ -49,31 +49,32 @@ def reply_branches(messages: DataFrame, folder: str, branches: int = 1) -> DataF
     rows = stored(messages.groupBy("tree", "id").agg(F.min(F.struct("parent", "score", "message")).alias("m"))
                   .select("tree", "id", "m.*"), folder, "messages")
     known = rows.select("tree", F.col("id").alias("parent"), F.lit(True).alias("exists"))
-    step = stored(rows.join(known, ["tree", "parent"], "left").select(
+    reach = [stored(rows.join(known, ["tree", "parent"], "left").select(
         "tree", "id", F.when(F.col("exists"), F.col("parent")).alias("up"),
         F.coalesce("score", F.lit(0.0)).cast("double").alias("total"), F.lit(1).cast("long").alias("size")),
-        folder, "reach-0")
-    steps, still_open = [step], step.filter("up IS NOT NULL").count()
-    while still_open:
-        above = step.select("tree", F.col("id").alias("up"), F.col("up").alias("next"),
-                            F.col("total").alias("more"), F.col("size").alias("further"))
-        step = stored(step.join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("size") + F.coalesce("further", F.lit(0))).alias("size")), folder, f"reach-{len(steps)}")
-        before, still_open = still_open, step.filter("up IS NOT NULL").count()
-        if still_open == before:    # only loops are left
-            break
-        steps.append(step)
+        folder, "reach-0")]
+    # Each round takes up only the messages that have not reached their root yet.
+    rooted, on_way = reach[0].filter("up IS NULL"), reach[0].filter("up IS NOT NULL")
+    before, left = None, on_way.count()
+    while left and left != before:    # a count that stays the same leaves only loops
+        above = rooted.unionByName(on_way).select("tree", F.col("id").alias("up"), F.col("up").alias("next"),
+                                                  F.col("total").alias("more"), F.col("size").alias("further"))
+        reach.append(stored(on_way.join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("size") + F.col("further")).alias("size")), folder, f"reach-{len(reach)}"))
+        rooted, on_way = rooted.unionByName(reach[-1].filter("up IS NULL")), reach[-1].filter("up IS NOT NULL")
+        before, left = left, on_way.count()
+    rooted = stored(rooted, folder, "rooted")
 
     answered = rows.select("tree", F.col("parent").alias("id")).filter("id IS NOT NULL").distinct()
-    leaves = step.filter("up IS NULL").join(answered, ["tree", "id"], "left_anti")
+    leaves = rooted.join(answered, ["tree", "id"], "left_anti")
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("size")), F.desc("size"), "id")
     chosen = leaves.withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= branches)
     path = stored(chosen.select("tree", F.col("id").alias("leaf"), "id"), folder, "path-0")
-    for n, jump in enumerate(steps[:-1], 1):    # nothing is left to jump to in the last step
-        ahead = path.join(jump.select("tree", "id", "up"), ["tree", "id"]).filter("up IS NOT NULL")
+    for n, jump in enumerate(reach[:-1], 1):    # nothing is left to jump to in the last table
+        ahead = path.join(jump.filter("up IS NOT NULL").select("tree", "id", "up"), ["tree", "id"])
         path = stored(path.unionByName(ahead.select("tree", "leaf", F.col("up").alias("id"))), folder, f"path-{n}")
-    return path.join(step.select("tree", "id", (F.col("size") - 1).alias("depth")), ["tree", "id"]).join(
+    return path.join(rooted.select("tree", "id", (F.col("size") - 1).alias("depth")), ["tree", "id"]).join(
         rows.select("tree", "id", "message"), ["tree", "id"])
 
 
