@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions import rules
+from churnscope.operators import aggregates
+from churnscope.operators.cells import as_cells
 from churnscope.schema import AT_RISK, RISK_LEVELS
 
 ALL = "All"
@@ -101,6 +103,18 @@ def cohort_kpis(processed: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
         F.when(~same, total_mrr - F.coalesce(F.col("_all_mrr"), F.lit(0.0))).alias("mrr_delta"))
 
 
+def cohort_report(processed: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
+    """Headline numbers, status crosstab and score histogram of a cohort, one row per cell.
+
+    The histogram's edges are those of the cohort's own scores; an empty cohort has headline numbers only.
+    """
+    members = filter_cohort(processed, cohort)
+    histogram = aggregates.score_histogram(members).where("lower IS NOT NULL")
+    return as_cells({"cohort_kpis": (cohort_kpis(processed, cohort), []),
+                     "status_crosstab": (aggregates.status_crosstab(members), ["segment"]),
+                     "score_histogram": (histogram, ["bin"])}, "section")
+
+
 def filter_domains(processed: DataFrame) -> DataFrame:
     """Values the cohort filters offer: segments, statuses, risk levels and revenue bounds.
 

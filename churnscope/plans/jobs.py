@@ -254,9 +254,10 @@ def cohort_kpis_job(spark, tables_dir):
     return cohorts.cohort_kpis(processed_table(spark, tables_dir))
 
 
-def cohort_filters_report_job(spark, tables_dir, cohort=cohorts.Cohort(segment="SMB", status="At Risk", mrr_min=500.0)):
-    """Headline numbers of a chosen cohort: by default At Risk small businesses paying 500 a month or more."""
-    return cohorts.cohort_kpis(processed_table(spark, tables_dir), cohort)
+def cohort_filters_report_job(spark, tables_dir, cohort=cohorts.Cohort(
+        segment="SMB", status="Frustrated", risk="Medium Risk", mrr_min=200.0, mrr_max=1000.0)):
+    """What the drill-down shows for one cohort: headline numbers, status crosstab and score histogram, cell by cell."""
+    return cohorts.cohort_report(processed_table(spark, tables_dir), cohort)
 
 
 def filter_domains_job(spark, tables_dir):
@@ -332,14 +333,24 @@ def approx_history_customers_job(spark, tables_dir):
 
 
 # ETL, feed ingestion, refresh and result files.  Tables that a later run
-# replaces or goes on with lie under ``root``; by default that is a folder below
-# the session's checkpoint root that belongs to the present state of the input.
-# Other results go to a fresh run folder.
+# replaces or goes on with lie under ``root``, by default one lasting folder per job and
+# tables folder.  Other results go to a fresh run folder.
 
-def _root(spark, tables_dir, job, *sources):
-    """The lasting folder of a job over the present state of its source tables."""
-    states = [etl.source_key(spark, tables_dir, s)[2] for s in sources]
-    return lasting_folder(spark, job, tables_dir.rstrip("/"), *states)
+def lasting_root(spark, tables_dir, job):
+    """The folder that every run of a job over a tables folder shares."""
+    return lasting_folder(spark, job, tables_dir.rstrip("/"))
+
+
+def stream_root(spark, tables_dir, job, source):
+    """The folder with a stream's tables and progress.
+
+    A source that is a folder grows by new files, and the stream goes on with
+    those.  A source that is one file can only be replaced, and a replaced
+    file is read from its start.
+    """
+    path = f"{tables_dir.rstrip('/')}/{source}.parquet"
+    state = [] if snapshot.is_folder(spark, path) else [snapshot.folder_state(spark, path)]
+    return lasting_folder(spark, job, tables_dir.rstrip("/"), *state)
 
 
 def customer_etl_job(spark, tables_dir, root=None):
@@ -348,7 +359,7 @@ def customer_etl_job(spark, tables_dir, root=None):
     The written table becomes the processed table later reports read.
     """
     processed = etl.customer_etl(tables.accounts(spark, tables_dir))
-    path = snapshot.write_version(processed, root or _root(spark, tables_dir, "customer_etl", "accounts"))
+    path = snapshot.write_version(processed, root or lasting_root(spark, tables_dir, "customer_etl"))
     etl.register_processed(spark, tables_dir, path)
     return spark.read.parquet(path)
 
@@ -362,13 +373,15 @@ def feed_ingest_job(spark, tables_dir):
 def accounts_refresh_job(spark, tables_dir, root=None):
     """Upsert the parsed feed into the current snapshot and write it as the new current version.
 
-    The first run starts from the accounts table, later ones from the version before.
+    The first run starts from the accounts table, later ones from the version
+    before, so updates of earlier feeds stay.  A replaced accounts table is a new start.
     """
-    root = root or _root(spark, tables_dir, "accounts_refresh", "accounts", "account_feed")
-    started = snapshot.current_version(spark, root) is not None
+    root = root or lasting_root(spark, tables_dir, "accounts_refresh")
+    source = snapshot.folder_state(spark, f"{tables_dir.rstrip('/')}/accounts.parquet")
+    started = snapshot.current_version(spark, root) is not None and snapshot.version_source(spark, root) == source
     current = snapshot.read_current(spark, root) if started else _base(spark, tables_dir)
     typed_rows = feed.typed_rows(feed.parse_feed(tables.account_feed(spark, tables_dir)))
-    return spark.read.parquet(snapshot.write_version(refresh.refresh_accounts(current, typed_rows), root))
+    return spark.read.parquet(snapshot.write_version(refresh.refresh_accounts(current, typed_rows), root, source))
 
 
 def write_csv_job(spark, tables_dir):
@@ -401,7 +414,7 @@ def export_snapshot_job(spark, tables_dir):
 ALL_MODELS = ("iforest", "forest", "logistic")
 
 
-def _models(spark, tables_dir, *models):
+def fitted(spark, tables_dir, *models):
     """The processed table, the models' working folder and a bundle with the named models fitted."""
     processed = processed_table(spark, tables_dir)
     workdir, bundle = modeling.fitted_models(spark, tables_dir, processed, models)
@@ -432,14 +445,14 @@ def stratified_split_job(spark, tables_dir):
 
 def isolation_forest_job(spark, tables_dir):
     """Anomaly score and flag for every customer."""
-    processed, _, bundle = _models(spark, tables_dir, "iforest")
+    processed, _, bundle = fitted(spark, tables_dir, "iforest")
     return bundle.iforest.transform(bundle.standardized(processed)).select(
         "customer_id", "anomaly_score", "is_anomaly")
 
 
 def random_forest_job(spark, tables_dir):
     """Forest predictions and class probabilities for the test customers."""
-    processed, workdir, bundle = _models(spark, tables_dir, "forest")
+    processed, workdir, bundle = fitted(spark, tables_dir, "forest")
     test = spark.read.parquet(f"{workdir}/training").where("is_test")
     scored = classify.class_probabilities(bundle.forest, test, bundle.labels)
     return scored.select(
@@ -451,19 +464,19 @@ def random_forest_job(spark, tables_dir):
 
 def logistic_regression_job(spark, tables_dir):
     """Coefficients of the multinomial logistic regression."""
-    _, _, bundle = _models(spark, tables_dir, "logistic")
+    _, _, bundle = fitted(spark, tables_dir, "logistic")
     return classify.logistic_coefficients(spark, bundle.logistic, bundle.labels)
 
 
 def feature_importance_job(spark, tables_dir):
     """Random forest importance of each feature, largest first."""
-    _, _, bundle = _models(spark, tables_dir, "forest")
+    _, _, bundle = fitted(spark, tables_dir, "forest")
     return classify.feature_importance(spark, bundle.forest)
 
 
 def score_customers_job(spark, tables_dir):
     """Score every processed customer and write the scored table."""
-    processed, _, bundle = _models(spark, tables_dir, "iforest", "forest")
+    processed, _, bundle = fitted(spark, tables_dir, "iforest", "forest")
     path = f"{run_folder(spark, 'scored')}/scored"
     bundle.score(processed).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -471,7 +484,7 @@ def score_customers_job(spark, tables_dir):
 
 def model_roundtrip_job(spark, tables_dir):
     """Save every model, reload in a new session and score again."""
-    processed, _, bundle = _models(spark, tables_dir, *ALL_MODELS)
+    processed, _, bundle = fitted(spark, tables_dir, *ALL_MODELS)
     path = f"{run_folder(spark, 'model_roundtrip')}/bundle"
     bundle.save(spark, path)
     other = spark.newSession()
@@ -485,7 +498,7 @@ def model_roundtrip_job(spark, tables_dir):
 def feed_stream_ingest_job(spark, tables_dir, root=None):
     """Stream the CRM feed into typed rows and a quarantine, going on where the last run stopped."""
     from churnscope.streaming import feed_stream
-    root = root or _root(spark, tables_dir, "feed_stream", "account_feed")
+    root = root or stream_root(spark, tables_dir, "feed_stream", "account_feed")
     feed_stream.run_until_caught_up(spark, f"{tables_dir.rstrip('/')}/account_feed.parquet",
                                     f"{root}/out", f"{root}/checkpoints")
     return feed_stream.read_typed(spark, f"{root}/out")
@@ -494,7 +507,7 @@ def feed_stream_ingest_job(spark, tables_dir, root=None):
 def monthly_trend_stream_job(spark, tables_dir, root=None):
     """Stream account history into the live monthly trend, going on where the last run stopped."""
     from churnscope.streaming import trend_stream
-    root = root or _root(spark, tables_dir, "trend_stream", "account_history")
+    root = root or stream_root(spark, tables_dir, "trend_stream", "account_history")
     q = trend_stream.start_trend_stream(spark, f"{tables_dir.rstrip('/')}/account_history.parquet",
                                         f"{root}/updates", f"{root}/checkpoint")
     q.awaitTermination()
@@ -520,8 +533,7 @@ def full_pipeline_job(spark, tables_dir):
     The session's processed table and fitted models are reused when present.
     """
     from churnscope.plans import pipeline
-    processed, _, bundle = _models(spark, tables_dir, *ALL_MODELS)
-    return pipeline.run_full_pipeline(spark, tables_dir, processed=processed, bundle=bundle).kpis
+    return pipeline.run_full_pipeline(spark, tables_dir).kpis
 
 
 def read_customers_job(spark, tables_dir):

@@ -10,7 +10,8 @@ supervised training fails, scoring continues with the anomaly model alone
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from churnscope.models.split import stratified_split
 from churnscope.operators import aggregates, reports
 from churnscope.plans import etl, modeling
 from churnscope.session import run_folder
-from churnscope.sources import csv_io, tables
+from churnscope.sources import csv_io
 
 log = logging.getLogger(__name__)
 
@@ -32,29 +33,25 @@ class PipelineResult:
     output_root: str
 
 
-def fit_with_fallback(processed: DataFrame, workdir: str) -> modeling.ModelBundle:
-    """All models; if supervised training fails, the anomaly model alone."""
-    spark = processed.sparkSession
-    bundle = modeling.prepare_models(processed, workdir)
-    modeling.fit_anomaly(bundle, spark, workdir)
+def fit_with_fallback(fit: Callable[..., modeling.ModelBundle]) -> modeling.ModelBundle:
+    """All models; if supervised training fails, the anomaly model alone.
+
+    ``fit(*names)`` fits the named models and returns their bundle.
+    """
+    bundle = fit("iforest")
     try:
-        modeling.fit_forest(bundle, spark, workdir)
-        modeling.fit_logistic(bundle, spark, workdir)
+        return fit("forest", "logistic")
     except Exception:   # supervised training is optional
         log.exception("supervised training failed; continuing with the anomaly model only")
-        bundle.forest = bundle.logistic = None
-    return bundle
+        return replace(bundle, forest=None, logistic=None)
 
 
 def run_full_pipeline(spark: SparkSession, tables_dir: str, output_root: str | None = None,
-                      positive_class: str = "High Risk", processed: DataFrame | None = None,
-                      bundle: modeling.ModelBundle | None = None) -> PipelineResult:
-    """Run every stage; an already written processed table and fitted models may be passed in."""
+                      positive_class: str = "High Risk") -> PipelineResult:
+    """Run every stage; the session's processed table and fitted models are reused when present."""
     root = output_root or run_folder(spark, "pipeline")
-    if processed is None:
-        processed = etl.customer_etl(tables.accounts(spark, tables_dir), f"{root}/processed")
-    if bundle is None:
-        bundle = fit_with_fallback(processed, f"{root}/models")
+    processed = etl.processed_table(spark, tables_dir)
+    bundle = fit_with_fallback(lambda *names: modeling.fitted_models(spark, tables_dir, processed, names)[1])
     scored = bundle.with_scores(processed, positive_class=positive_class)
     scored.write.mode("errorifexists").parquet(f"{root}/scored")
     scored = spark.read.parquet(f"{root}/scored")

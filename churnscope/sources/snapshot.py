@@ -21,6 +21,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def folder_state(spark: SparkSession, path: str) -> str:
     """A short text that changes when the files of a table are replaced, added or removed."""
     fs, p = _fs(spark, path)
@@ -30,6 +35,13 @@ def folder_state(spark: SparkSession, path: str) -> str:
     return f"{fs.getFileStatus(p).getModificationTime()}-{summary.getLength()}-{summary.getFileCount()}"
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the tables below ``path`` that were written to the end."""
+    fs, p = _fs(spark, path)
+    statuses = fs.listStatus(p) if fs.exists(p) else []
+    return sorted(st.getPath().getName() for st in statuses if fs.exists(st.getPath().suffix("/_SUCCESS")))
+
+
 def _next_version(spark: SparkSession, root: str) -> int:
     """One more than the highest version present, complete or not, so a failed write blocks nothing."""
     fs, p = _fs(spark, root)
@@ -38,16 +50,8 @@ def _next_version(spark: SparkSession, root: str) -> int:
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version=") and name[8:].isdigit():
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[8:]))
-    return sorted(out)
+    names = complete_folders(spark, root)
+    return sorted(int(n[8:]) for n in names if n.startswith("version=") and n[8:].isdigit())
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
@@ -55,14 +59,28 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return v[-1] if v else None
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version under ``root`` and return its path."""
+def write_version(df: DataFrame, root: str, source: str | None = None) -> str:
+    """Write ``df`` as the next version under ``root`` and return its path.
+
+    ``source`` is a short text about the input that the version comes from;
+    ``version_source`` tells it later.
+    """
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/version={_next_version(spark, root)}"
+    n = _next_version(spark, root)
+    if source is not None:
+        note = spark.createDataFrame([(source,)], "source string")
+        note.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/sources/{n}")
+    path = f"{root.rstrip('/')}/version={n}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def version_source(spark: SparkSession, root: str) -> str | None:
+    """What ``write_version`` was told about the current version's input."""
+    path = f"{root.rstrip('/')}/sources/{current_version(spark, root)}"
+    return spark.read.schema("source string").json(path).first()["source"] if path_exists(spark, path) else None
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     cur = current_version(spark, root)
     if cur is None:

@@ -3,10 +3,8 @@
 A streaming aggregation keeps one state row per (month, segment) -- the key
 space is calendar months times segments, so state stays small without a
 watermark, and late rows (arriving months after their date) simply update
-their own month.  Each micro-batch appends the updated groups, tagged with
-the batch id, to an update log; the current trend is the newest entry per
-group.  A batch replayed after a failure writes the same rows under the
-same id, so replays are harmless.  Offsets and state live in the checkpoint.
+their own month.  Each micro-batch adds the updated groups, tagged with the
+batch id, to an update log.  Offsets and state live in the checkpoint.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnscope.operators.history import DEFAULT_AS_OF, finish_monthly_trend, month_of
 from churnscope.schema import AT_RISK
 from churnscope.streaming.sources import parquet_stream
+from churnscope.streaming.update_log import UpdateLog
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()),
@@ -32,6 +31,17 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
+UPDATE_SCHEMA = T.StructType([
+    T.StructField("month", T.DateType()), T.StructField("segment", T.StringType()),
+    T.StructField("score_sum", T.DoubleType()), T.StructField("score_count", T.LongType()),
+    T.StructField("at_risk_count", T.LongType()), T.StructField("total_customers", T.LongType()),
+    T.StructField("batch_id", T.LongType())])
+
+
+def _log(spark: SparkSession, path: str) -> UpdateLog:
+    return UpdateLog(spark, path, UPDATE_SCHEMA, ["month", "segment"], ["batch_id"])
+
+
 def start_trend_stream(spark: SparkSession, source: str, updates_path: str, checkpoint: str,
                        as_of: date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
@@ -45,8 +55,7 @@ def start_trend_stream(spark: SparkSession, source: str, updates_path: str, chec
                     F.count(F.lit(1)).alias("total_customers")))
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
-             .write.mode("append").parquet(updates_path)
+        _log(spark, updates_path).append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(append_updates)
                  .option("checkpointLocation", checkpoint))
@@ -56,13 +65,7 @@ def start_trend_stream(spark: SparkSession, source: str, updates_path: str, chec
 
 def current_trend(spark: SparkSession, updates_path: str) -> DataFrame:
     """The trend table from the newest update of each (month, segment)."""
-    log = spark.read.parquet(updates_path)
-    latest = (log.groupBy("month", "segment")
-                 .agg(F.max(F.struct("batch_id", "score_sum", "score_count", "at_risk_count",
-                                     "total_customers")).alias("u"))
-                 .select("month", "segment",
-                         F.try_divide(F.col("u.score_sum"), F.col("u.score_count").cast("double"))
-                         .alias("avg_frustration"),
-                         F.col("u.at_risk_count").alias("at_risk_count"),
-                         F.col("u.total_customers").alias("total_customers")))
+    mean = F.try_divide(F.col("score_sum"), F.col("score_count").cast("double"))
+    latest = _log(spark, updates_path).current().select(
+        "month", "segment", mean.alias("avg_frustration"), "at_risk_count", "total_customers")
     return finish_monthly_trend(latest)
