@@ -1,15 +1,12 @@
 """Removal of long passages that an earlier document already holds.
 
-The corpus is treated as one suffix tree over words, cut at the depth of
-``window`` words.  It is never held in one place: every node is a row known
-by the hash of its path, and the tree grows by prefixes of two lengths.
-Suffixes are first grouped by a short prefix, the least ten-word run of
-their window; only groups that reach into two documents grow to full depth.
-Deep nodes with leaves in several documents are repeats, and touching
-repeats of one document join into its maximal repeated passages.
-
-Groups are spread by hash and sorted on disk, so a passage that a third of
-all documents hold needs no more memory than a rare one.
+Every run of ``window`` words is known by hashes of 96 bits.  Only runs that
+can repeat are hashed and shuffled: a window's least ten-word run is its short
+prefix, and windows whose short prefix occurs in one document alone are left
+out.  The smallest document of each run is found first, as a partial
+aggregate, so a passage that a third of all documents hold costs one row per
+task; then each run meets its smallest document in a join whose hot keys
+Spark splits.  Runs that touch or overlap make up the removed passages.
 
 Defined results: NULL texts have no words; texts shorter than the window keep
 everything; documents without an id keep everything and do not count as
@@ -21,12 +18,12 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from churnscope.llm.components import stored
-from churnscope.llm.texts import map_texts, raw_word_hashes, window_hashes
+from churnscope.llm.texts import map_texts, mix, raw_word_hashes, window_hashes
 from churnscope.session import run_folder
 
 RAW_WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,27 +74,29 @@ def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: s
     growing = (by_prefix.join(shared, "prefix").groupBy("doc", "text_id")
                .agg(F.collect_set("prefix").alias("shared_prefixes")))
 
-    def start_suffixes():
+    def start_runs():
         def grow(texts):
-            places, paths = [], []
+            places, runs, checks = [], [], []
             for t in texts:
                 words = words_of(t["t"])
                 wanted = np.array(t["shared_prefixes"], np.int64).view(np.uint64)
                 at = np.flatnonzero(np.isin(short_prefixes(words, window, prefix), wanted))
                 places.append(at.astype(np.int32))
-                paths.append(window_hashes(words, window)[at].view(np.int64))
-            return [places, paths]
+                runs.append(window_hashes(words, window)[at].view(np.int64))
+                checks.append((window_hashes(mix(words), window)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            return [places, runs, checks]
         return grow
 
-    leaves = StructType([StructField("places", ArrayType(IntegerType())), StructField("paths", ArrayType(LongType()))])
+    placed = StructType([StructField("places", ArrayType(IntegerType())), StructField("runs", ArrayType(LongType())),
+                         StructField("checks", ArrayType(IntegerType()))])
     grown = rows.join(growing, ["doc", "text_id"]).select("doc", "text_id", F.struct("t", "shared_prefixes").alias("t"))
-    suffixes = stored(map_texts(grown, "t", leaves, start_suffixes, ["doc", "text_id"]), folder, "suffixes")
+    found_runs = stored(map_texts(grown, "t", placed, start_runs, ["doc", "text_id"]), folder, "runs")
 
-    node = Window.partitionBy("path").orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    leaf = suffixes.select("doc", "text_id", F.explode(F.arrays_zip("places", "paths")).alias("leaf")).select(
-        "doc", "text_id", F.col("leaf.places").alias("place"), F.col("leaf.paths").alias("path"))
-    repeats = stored(leaf.withColumn("first_doc", F.first("doc").over(node)).filter("first_doc < doc")
-                     .groupBy("doc", "text_id").agg(F.collect_set("place").alias("repeats")), folder, "repeats")
+    runs = found_runs.select("doc", "text_id", F.inline(F.arrays_zip("places", "runs", "checks")))
+    first = stored(runs.groupBy("runs", "checks").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+                   .filter("first_doc < last_doc").drop("last_doc"), folder, "first")
+    repeats = stored(runs.join(first.hint("merge"), ["runs", "checks"]).filter("first_doc < doc")
+                     .groupBy("doc", "text_id").agg(F.collect_set("places").alias("repeats")), folder, "repeats")
 
     def start_cleaning():
         def clean(texts):
