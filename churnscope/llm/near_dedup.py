@@ -37,7 +37,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from churnscope.llm.components import group_roots, stored
 from churnscope.llm.lines import stripped
-from churnscope.llm.texts import LOWER_TABLE, map_texts, mix, raw_word_hashes, span_hashes, window_hashes
+from churnscope.llm.texts import LOWER_TABLE, map_texts, mix, private_prefix, raw_word_hashes, span_hashes, window_hashes
 from churnscope.session import run_folder
 
 SLOTS = 383     # a prime, so that multiples of any step visit every slot
@@ -283,11 +283,13 @@ def near_duplicate_groups(docs: DataFrame, doc_col: str = "doc_id", text_col: st
         found, ["set_1", "set_2"], "left").select(
         "doc", "text_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc"))
         .alias("component_id"))
-    kept = [c for c in docs.columns if c.lower() not in ("n_shingles", "component_id", "kept")]
-    return (docs.select(*[F.col(f"`{c}`") for c in kept]).withColumn("row_text_id", F.xxhash64(text_col))
-            .join(judged, F.col(doc_col).eqNullSafe(F.col("doc")) & (F.col("row_text_id") == F.col("text_id")))
-            .select(*[F.col(f"`{c}`") for c in kept], "n_shingles", "component_id",
-                    F.coalesce(F.col("component_id") == F.col("doc"), F.lit(False)).alias("kept")))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_shingles", "component_id", "kept")]
+    own = private_prefix(docs)
+    judged = judged.select(F.col("doc").alias(f"{own}doc"), F.col("text_id").alias(f"{own}text"), "n_shingles", "component_id")
+    return (docs.select(*kept, F.xxhash64(text_col).alias(f"{own}row_text"))
+            .join(judged, F.col(doc_col).eqNullSafe(F.col(f"{own}doc")) & (F.col(f"{own}row_text") == F.col(f"{own}text")))
+            .select(*kept, "n_shingles", "component_id",
+                    F.coalesce(F.col("component_id") == F.col(f"{own}doc"), F.lit(False)).alias("kept")))
 
 
 def first_of_each_group(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text",

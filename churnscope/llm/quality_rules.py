@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.lines import let, line_rows, stripped, text_id, without_lines
-from churnscope.llm.texts import WHITE_SPACE
+from churnscope.llm.texts import WHITE_SPACE, private_prefix
 
 SYMBOLS = "#*$%&|<>"
 SPACES = "[ \\t-\\r]+"
@@ -57,16 +57,17 @@ def with_word_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.filter(F.split(text, SPACES), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda x: stripped(x) != "")
+    raw = f"{private_prefix(docs)}words"
     return (docs
-            .withColumn("raw_words", words)
-            .withColumn("n_words", F.size("raw_words").cast("long"))
+            .withColumn(raw, words)
+            .withColumn("n_words", F.size(raw).cast("long"))
             .withColumns({
                 "word_chars": F.char_length(F.translate(text, WHITE_SPACE, "")).cast("long"),
                 "n_symbols": count_of(text, SYMBOLS),
                 "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-                "n_repeat_words": repeated_window_words(F.col("raw_words"), F.col("n_words")),
+                "n_repeat_words": repeated_window_words(F.col(raw), F.col("n_words")),
             })
-            .drop("raw_words")
+            .drop(raw)
             .withColumn("base_failed", (F.col("n_words") < 50)
                         | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
 
@@ -93,21 +94,22 @@ def judge_quality(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "tex
     ``min_left`` of the text is left.  Only hashes are shuffled unless the
     caller reads clean_text.
     """
+    own = private_prefix(docs)
     key = lambda line: F.lower(stripped(line))
     lines = line_rows(docs, doc_col, text_col, key, 1, F.col(host_col).alias("host"))
     shared = shared_lines(lines, min_docs, max_share).withColumnsRenamed({"host": "h", "h1": "s1", "h2": "s2"})
     removed = (lines.join(shared, F.col("host").eqNullSafe(F.col("h")) & (F.col("h1") == F.col("s1"))
                           & (F.col("h2") == F.col("s2")))
                .filter(~F.col("doc").eqNullSafe(F.col("first_doc")))
-               .groupBy(F.col("doc").alias("removed_doc"), F.col("text_id").alias("removed_text"))
-               .agg(F.collect_set(F.struct("pos", "chars")).alias("removed_lines")))
+               .groupBy(F.col("doc").alias(f"{own}removed_doc"), F.col("text_id").alias(f"{own}removed_text"))
+               .agg(F.collect_set(F.struct("pos", "chars")).alias(f"{own}removed_lines")))
     n_chars = F.char_length(F.coalesce(F.col(text_col), F.lit("")))
-    n_removed = F.coalesce(F.aggregate("removed_lines", F.lit(0), lambda a, x: a + x["chars"]), F.lit(0))
-    stats = with_word_statistics(docs, text_col).withColumns({"row_text_id": text_id(F.col(text_col)),
-                                                              "row_chars": n_chars})
-    return (stats.join(removed, F.col(doc_col).eqNullSafe(F.col("removed_doc"))
-                       & F.col("row_text_id").eqNullSafe(F.col("removed_text")), "left")
-            .withColumn("n_left", (F.col("row_chars") - n_removed).cast("long"))
-            .withColumn("clean_text", without_lines(F.col(text_col), F.col("removed_lines.pos")))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("n_left") >= min_left * F.col("row_chars")))
-            .drop("row_text_id", "row_chars", "removed_doc", "removed_text", "removed_lines"))
+    n_removed = F.coalesce(F.aggregate(f"{own}removed_lines", F.lit(0), lambda a, x: a + x["chars"]), F.lit(0))
+    stats = with_word_statistics(docs, text_col).withColumns({f"{own}row_text_id": text_id(F.col(text_col)),
+                                                              f"{own}row_chars": n_chars})
+    return (stats.join(removed, F.col(doc_col).eqNullSafe(F.col(f"{own}removed_doc"))
+                       & F.col(f"{own}row_text_id").eqNullSafe(F.col(f"{own}removed_text")), "left")
+            .withColumn("n_left", (F.col(f"{own}row_chars") - n_removed).cast("long"))
+            .withColumn("clean_text", without_lines(F.col(text_col), F.col(f"{own}removed_lines.pos")))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("n_left") >= min_left * F.col(f"{own}row_chars")))
+            .drop(f"{own}row_text_id", f"{own}row_chars", f"{own}removed_doc", f"{own}removed_text", f"{own}removed_lines"))

@@ -119,6 +119,14 @@ def map_texts(docs: DataFrame, text_col: str, result: StructType, start: Callabl
     return docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias("__text")).mapInArrow(run, schema)
 
 
+def private_prefix(df: DataFrame) -> str:
+    """A prefix that no column of the table starts with, for columns of intermediate steps."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def sha256_of_text(column) -> F.Column:
     """Lower-case hex SHA-256 of a string column's UTF-8 bytes."""
     return F.sha2(F.encode(column, "UTF-8"), 256)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from churnscope.llm.components import stored
 from churnscope.llm.lines import LOWER, UPPER
+from churnscope.llm.texts import private_prefix
 from churnscope.session import run_folder
 
 BITS_PER_KEY = 10
@@ -63,8 +64,9 @@ class FilterCascade:
     """Exact membership of the listed keys among all keys of a universe.
 
     ``keys`` has h1, h2 and listed for every key, repeated keys allowed.  The
-    filters are shipped to every task, so their size is checked first; above
-    ``max_bytes`` ``contains`` is not available and callers join instead.
+    filters are shipped to every task, so the size of each is checked before it
+    is built; if one exceeds ``max_bytes``, ``fits`` is false, ``contains`` is not
+    available and callers join instead.
     """
 
     def __init__(self, keys: DataFrame, folder: str, max_bytes: int = 128 << 20):
@@ -73,8 +75,11 @@ class FilterCascade:
         self.levels: list[tuple[DataFrame, int]] = []
         inside, outside = keys.filter("listed"), keys.filter("NOT listed")
         count = inside.count()
-        self.fits = count * BITS_PER_KEY / 8 <= max_bytes
-        while count and self.fits:
+        self.fits = True
+        while count:
+            if count * BITS_PER_KEY / 8 > max_bytes:
+                self.fits = False
+                break
             bits = 64 * math.ceil(count * BITS_PER_KEY / 64)
             level = len(self.levels)
             self.levels.append((stored(filter_words(inside, level, bits), folder, f"filter-{level}"), bits))
@@ -98,7 +103,8 @@ class FilterCascade:
         return answer
 
 
-def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_pages: DataFrame, url_col: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_pages: DataFrame, url_col: str = "url",
+                max_filter_bytes: int = 128 << 20) -> DataFrame:
     """Add host, path, rule and verdict to every page.
 
     ``rules`` maps ``host/path-prefix`` to allow or block.  ``blocked_pages``
@@ -107,9 +113,10 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_pages: DataFram
     folder = run_folder(pages.sparkSession, "url_filter")
     starts = sorted({len(r) - r.index("/") for r in rules})
     labels = max((r.split("/")[0].count(".") + 1 for r in rules), default=0)
+    own = private_prefix(pages)
     address = pages.select("*", F.struct(host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-                           .alias("page_address"))
-    host, path = F.col("page_address.host"), F.col("page_address.path")
+                           .alias(f"{own}address"))
+    host, path = F.col(f"{own}address.host"), F.col(f"{own}address.path")
 
     # Keys of rules that could fit: the host's last labels with each length of path prefix.
     fitting = [F.when(F.char_length(path) >= n, F.concat(F.substring_index(host, ".", -m), F.substring(path, 1, n)))
@@ -124,7 +131,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_pages: DataFram
     listed_rules = pages.sparkSession.createDataFrame([(f"rule {r}",) for r in rules], "key string")
     keys = seen.withColumn("listed", F.lit(False)).unionByName(
         listed_pages.unionByName(listed_rules).withColumn("listed", F.lit(True))).filter("key IS NOT NULL")
-    cascade = FilterCascade(keys.select(key_hashes(F.col("key")).alias("h"), "listed").select("h.*", "listed"), folder)
+    cascade = FilterCascade(keys.select(key_hashes(F.col("key")).alias("h"), "listed").select("h.*", "listed"), folder, max_filter_bytes)
 
     action = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.lit(None).cast(
         "map<string,string>")
@@ -134,14 +141,14 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_pages: DataFram
         page_blocked = own_key.isNotNull() & cascade.contains(page_hash)
         found = address
     else:
-        listed = cascade.keys.filter("listed").select(F.struct("h1", "h2").alias("listed_key"))
+        listed = cascade.keys.filter("listed").select(F.struct("h1", "h2").alias(f"{own}listed"))
         listed_rule = lambda k: k.isin(*rules)
-        page_blocked = F.col("listed_key").isNotNull()
-        found = address.join(listed, page_hash == F.col("listed_key"), "left")
+        page_blocked = F.col(f"{own}listed").isNotNull()
+        found = address.join(listed, page_hash == F.col(f"{own}listed"), "left")
     none = F.lit(None).cast("struct<size:int,rule:string>")
     longest = F.array_max(F.array(none, *[F.when(listed_rule(k), F.struct(F.char_length(k).alias("size"), k.alias("rule")))
                                           for k in fitting]))
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    return found.withColumns({"page_rule": longest["rule"], "page_blocked": page_blocked}).select(
-        *[F.col(f"`{c}`") for c in kept], host.alias("host"), path.alias("path"), F.col("page_rule").alias("rule"),
-        F.coalesce(action[F.col("page_rule")], F.when(F.col("page_blocked"), "block").otherwise("allow")).alias("verdict"))
+    return found.withColumns({f"{own}rule": longest["rule"], f"{own}blocked": page_blocked}).select(
+        *[F.col(f"`{c}`") for c in kept], host.alias("host"), path.alias("path"), F.col(f"{own}rule").alias("rule"),
+        F.coalesce(action[F.col(f"{own}rule")], F.when(F.col(f"{own}blocked"), "block").otherwise("allow")).alias("verdict"))
