@@ -52,7 +52,7 @@ def test_per_account_jobs_read_only_their_columns(spark, small_tables, name, abs
 
 
 def test_scoring_and_splitting_join_no_customers(spark, small_tables):
-    processed, _, bundle = jobs._models(spark, small_tables, "iforest", "forest")
+    processed, _, bundle = jobs.fitted(spark, small_tables, "iforest", "forest")
     assert "Join" not in _plan(bundle.score(processed)) and bundle.logistic is None
     split = jobs.stratified_split_job(spark, small_tables)
     joins = [x for x in split._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x]
