@@ -1,6 +1,6 @@
 """Removal of long passages that an earlier document already holds.
 
-Every run of ``window`` words is known by hashes of 96 bits.  Only runs that
+Every run of ``window`` words is known by hashes of 80 bits.  Only runs that
 can repeat are hashed and shuffled: a window's least ten-word run is its short
 prefix, and windows whose short prefix occurs in one document alone are left
 out.  The smallest document of each run is found first, as a partial
@@ -20,7 +20,7 @@ import re
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, ShortType, StringType, StructField, StructType
 
 from churnscope.llm.components import stored
 from churnscope.llm.texts import map_texts, mix, raw_word_hashes, window_hashes
@@ -83,12 +83,12 @@ def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: s
                 at = np.flatnonzero(np.isin(short_prefixes(words, window, prefix), wanted))
                 places.append(at.astype(np.int32))
                 runs.append(window_hashes(words, window)[at].view(np.int64))
-                checks.append((window_hashes(mix(words), window)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                checks.append((window_hashes(mix(words), window)[at] >> np.uint64(48)).astype(np.uint16).view(np.int16))
             return [places, runs, checks]
         return grow
 
     placed = StructType([StructField("places", ArrayType(IntegerType())), StructField("runs", ArrayType(LongType())),
-                         StructField("checks", ArrayType(IntegerType()))])
+                         StructField("checks", ArrayType(ShortType()))])
     grown = rows.join(growing, ["doc", "text_id"]).select("doc", "text_id", F.struct("t", "shared_prefixes").alias("t"))
     found_runs = stored(map_texts(grown, "t", placed, start_runs, ["doc", "text_id"]), folder, "runs")
 
