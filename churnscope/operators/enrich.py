@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions import rules, text
-from churnscope.operators.quantiles import approx_quantiles, exact_quantiles
+from churnscope.operators.quantiles import approx_quantiles, column_quantiles, exact_quantiles
 
 
 def with_frustration_score(df: DataFrame) -> DataFrame:
@@ -52,6 +52,6 @@ def with_primary_issues(df: DataFrame, over: DataFrame | None = None, quantile:
     ``over`` defaults to ``df``; pass the whole table when ``df`` is a subset.
     """
     over = df if over is None else over
-    t80 = exact_quantiles(over, "support_tickets_3m", [quantile]).select("q0").scalar()
-    r80 = exact_quantiles(over, "avg_resolution_time_hours", [quantile]).select("q0").scalar()
-    return df.withColumn("primary_issues", text.primary_issues(t80, r80))
+    load = ["support_tickets_3m", "avg_resolution_time_hours"]
+    limits = column_quantiles(over, load, quantile).select(F.struct(*load)).scalar()
+    return df.withColumn("primary_issues", text.primary_issues(*[limits[c] for c in load]))

@@ -61,10 +61,6 @@ def reference_sql() -> dict[str, str]:
         "priority_score": p(accounts.PRIORITY_SCORE_SQL),
         "tenure_bucket": p(accounts.TENURE_BUCKET_SQL),
         "label_agreement": p(accounts.LABEL_AGREEMENT_SQL),
-        "churn_risk_tiers": p(reports.CHURN_RISK_TIERS_SQL),
-        "health_scorecard": p(reports.HEALTH_SCORECARD_SQL),
-        "top_at_risk": p(reports.TOP_AT_RISK_SQL),
-        "intervention_candidates": p(reports.INTERVENTION_CANDIDATES_SQL),
         "recommendations": p(reports.RECOMMENDATIONS_SQL),
         "cohort_recommendations": p(reports.recommendations_sql(20)),
         "filter_cohort": p(cohorts.FILTER_COHORT_SQL),

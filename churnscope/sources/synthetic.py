@@ -6,20 +6,23 @@ the range is partitioned.  Distributions are built from uniforms:
 exponential by inversion, Gamma(2, theta) as a sum of two exponentials,
 Beta(2, 2) as the median of three uniforms, Beta(3, 2) as the third
 smallest of four, the normal by Box-Muller, and Poisson by inverting its
-distribution function.  Segment and region shares come from the plan tables.
+distribution function.  Segment and region shares come from the plan tables,
+which may have any number of rows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions import rules
+from churnscope.operators.joins import bounded_broadcast
 from churnscope.schema import INPUT_NAMES
 
-MAX_PLAN_ROWS = 10_000
+SHARE_UNITS = 1 << 40       # shares are summed as whole numbers, so any order gives the same sums
+PLAN_BUCKETS = 1024
 ROWS_PER_PARTITION = 1_000_000
 
 
@@ -71,38 +74,49 @@ def poisson(seed, name, lam: float) -> Column:
     return expr.otherwise(F.lit(k))
 
 
-def _categorical(u: Column, rows: list[tuple[str, float]]) -> Column:
-    total = sum(s for _, s in rows)
-    expr, acc = None, 0.0
-    for i, (value, share) in enumerate(rows):
-        acc += share / total
-        cond = u < acc if i < len(rows) - 1 else F.lit(True)
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    return expr
-
-
-def _plan_rows(df: DataFrame, key: str, *cols: str) -> list[tuple]:
-    rows = df.select(key, *cols).orderBy(key).limit(MAX_PLAN_ROWS + 1).collect()
-    if len(rows) > MAX_PLAN_ROWS:
-        raise ValueError(f"plan table has more than {MAX_PLAN_ROWS} rows")
-    return [tuple(r) for r in rows]
+def _share_ranges(plans: DataFrame, *columns: str) -> DataFrame:
+    """Each plan row with its own range of share units, ``low`` to below ``high``.
+
+    Running sums are taken within hash buckets and over the bucket totals, so
+    no task orders the whole table.  Rows without a positive share have no range.
+    """
+    units = F.round(F.col("population_share") * float(SHARE_UNITS)).cast("long")
+    rows = plans.select(*columns, units.alias("units"), F.pmod(F.xxhash64(*columns), F.lit(PLAN_BUCKETS)).alias("bucket")
+                        ).where("units > 0")
+    totals = rows.groupBy("bucket").agg(F.sum("units").alias("total")).select(
+        "bucket", (F.sum("total").over(Window.orderBy("bucket")) - F.col("total")).alias("start"))
+    so_far = Window.partitionBy("bucket").orderBy(*columns, "units").rowsBetween(Window.unboundedPreceding, 0)
+    high = F.col("start") + F.col("sum")
+    return rows.withColumn("sum", F.sum("units").over(so_far)).join(F.broadcast(totals), "bucket").select(
+        *columns, (high - F.col("units")).alias("low"), high.alias("high"))
+
+
+def _with_drawn_plan(df: DataFrame, plans: DataFrame, seed: int, *columns: str) -> DataFrame:
+    """Add ``columns`` of one plan row to each row, drawn by population share (NULL without plans).
+
+    The units are cut into as many equal cells as there are plan rows.  Rows meet
+    the plans of their cell only, two on average.
+    """
+    ranges = _share_ranges(plans, *columns)
+    size = ranges.agg(F.max("high").alias("units"), F.count(F.lit(1)).alias("rows")).first()
+    units = size["units"] or 0
+    width = max(1, math.ceil(units / max(1, size["rows"])))
+    cells = F.sequence(F.floor(F.col("low") / width), F.floor((F.col("high") - 1) / width))
+    table = bounded_broadcast(ranges.withColumn("cell", F.explode(cells)))
+    point = F.least(F.floor(uniform(seed, columns[0]) * units), F.lit(units - 1))
+    drawn = df.withColumn("_point", point)
+    here = ((F.floor(drawn["_point"] / width) == table["cell"])
+            & (drawn["_point"] >= table["low"]) & (drawn["_point"] < table["high"]))
+    return drawn.join(table, here, "left").drop("_point", "cell", "low", "high")
 
 
 def synthetic_customers(spark: SparkSession, segment_plans: DataFrame, region_plans: DataFrame,
                         n: int = 5000, seed: int = 42) -> DataFrame:
     """n scored customers with the documented distributions and rule-based score and label."""
-    segs = _plan_rows(segment_plans, "segment", "population_share", "base_mrr")
-    regs = _plan_rows(region_plans, "region", "population_share")
-    segment = _categorical(uniform(seed, "segment"), [(s, p) for s, p, _ in segs])
-    base_mrr = F.lit(None).cast("double")
-    for s, _, b in segs:
-        base_mrr = F.when(F.col("segment") == s, F.lit(float(b))).otherwise(base_mrr)
     parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
     df = spark.range(0, n, 1, parts).select(
         "id",
         F.format_string("CUST_%06d", F.col("id") + 1).alias("customer_id"),
-        segment.alias("segment"),
-        _categorical(uniform(seed, "region"), regs).alias("region"),
         F.least(F.greatest(F.floor(exponential(seed, "tenure", 24)), F.lit(1)), F.lit(120))
          .cast("int").alias("tenure_months"),
         F.exp(0.5 * normal(seed, "mrr")).alias("_mrr_factor"),
@@ -114,7 +128,9 @@ def synthetic_customers(spark: SparkSession, segment_plans: DataFrame, region_pl
         gamma2(seed, "session", 15.0).alias("session_duration_avg_min"),
         poisson(seed, "late", 0.5).cast("int").alias("late_payments_6m"),
         beta32(seed, "email").alias("email_engagement_rate"))
-    df = df.withColumn("mrr", base_mrr * F.col("_mrr_factor"))
+    df = _with_drawn_plan(df, segment_plans, seed, "segment", "base_mrr")
+    df = _with_drawn_plan(df, region_plans, seed, "region")
+    df = df.withColumn("mrr", F.col("base_mrr").cast("double") * F.col("_mrr_factor"))
     score = rules.frustration_score()
     return df.select(*INPUT_NAMES, score.alias("frustration_score"),
                      rules.churn_risk_label(score).alias("churn_risk_label"))
