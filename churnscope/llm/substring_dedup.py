@@ -1,12 +1,19 @@
 """Removal of long passages that an earlier document already holds.
 
-Every run of ``window`` words is known by hashes of 80 bits.  Only runs that
-can repeat are hashed and shuffled: a window's least ten-word run is its short
-prefix, and windows whose short prefix occurs in one document alone are left
-out.  The smallest document of each run is found first, as a partial
-aggregate, so a passage that a third of all documents hold costs one row per
-task; then each run meets its smallest document in a join whose hot keys
-Spark splits.  Runs that touch or overlap make up the removed passages.
+Word suffixes are dealt by prefixes into groups that fit in memory, and each
+group gets its own suffix tree.  A suffix belongs to the least ten-word run
+within its first ``window`` words, so neighbouring suffixes mostly fall into one
+group and travel together as one stretch of words.  Prefixes found in one
+document alone are left out.  The tree's nodes at a depth of ``window`` words
+that hold several documents are the repeats, and those that touch or overlap
+make up the removed passages.
+
+A prefix that very many texts share is lengthened to the whole ``window``.  Its
+tree is then a single leaf, the smallest document, found by a partial
+aggregate; so a passage that a third of all documents hold fills no task.
+
+Words are compared by 32-bit hashes below a 64-bit hash of the ten-word run, and
+whole prefixes by 80 bits.
 
 Defined results: NULL texts have no words; texts shorter than the window keep
 everything; documents without an id keep everything and do not count as
@@ -16,16 +23,20 @@ earlier; rows that share an id never count as earlier than each other.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, ShortType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, ShortType, StringType, StructField,
+                               StructType)
 
 from churnscope.llm.components import stored
 from churnscope.llm.texts import map_texts, mix, raw_word_hashes, window_hashes
 from churnscope.session import run_folder
 
+CROWDED = 1000      # texts that share a short prefix before it is lengthened to the whole window
 RAW_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 CLEANED = StructType([
@@ -51,8 +62,79 @@ def words_of(text: str | None) -> np.ndarray:
     return raw_word_hashes((text or "").encode("utf-8", "replace"))
 
 
+def stretches(words: np.ndarray, prefixes: np.ndarray, wanted: np.ndarray, window: int) -> tuple[list, list, list]:
+    """Prefix, place and words of each stretch of neighbouring suffixes with the same wanted prefix."""
+    if not len(wanted):
+        return [], [], []
+    starts = np.flatnonzero(np.concatenate(([True], prefixes[1:] != prefixes[:-1])))
+    ends = np.append(starts[1:], len(prefixes))
+    kept = np.isin(prefixes[starts], wanted)
+    starts, ends = starts[kept], ends[kept]
+    short = (words >> np.uint64(32)).astype(np.uint32)
+    return (prefixes[starts].view(np.int64), starts.astype(np.int32),
+            [short[a:b + window - 1].tobytes() for a, b in zip(starts.tolist(), ends.tolist())])
+
+
+def deep_nodes(words: np.ndarray, depth: int) -> np.ndarray:
+    """The suffix tree node that each suffix passes at ``depth`` words, as a number.
+
+    The tree is built downwards: a node at twice the depth is a pair of nodes,
+    so six steps reach a depth of 50 words.
+    """
+    nodes, level = words.astype(np.uint64), 1
+    while level < depth:
+        step = min(level, depth - level)
+        if len(nodes) <= step:
+            return np.zeros(0, np.int64)
+        pairs = (nodes[:-step] << np.uint64(32)) | nodes[step:]
+        nodes, level = np.unique(pairs, return_inverse=True)[1].astype(np.uint64), level + step
+    return nodes.astype(np.int64)
+
+
+def repeats_of_groups(rows: pa.Table, window: int) -> pa.Table:
+    """Places, first to last, where a run starts that a smaller document of the same groups holds."""
+    data = rows["words"].to_pylist()
+    sizes = np.array([len(d) // 4 for d in data], np.int64)
+    nodes = deep_nodes(np.frombuffer(b"".join(data), np.uint32), window)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    whole = owner[:len(nodes)] == owner[window - 1:]        # the run ends in the stretch where it starts
+    owner = owner[:len(nodes)]
+    rank = np.unique(rows["doc"].to_numpy(), return_inverse=True)[1][owner]
+    lowest = np.full(len(nodes) + 1, len(sizes), np.int64)
+    np.minimum.at(lowest, nodes[whole], rank[whole])
+    edges = np.diff(np.concatenate(([0], (whole & (lowest[nodes] < rank)).astype(np.int8), [0])))
+    first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
+    held = owner[first]
+    shift = rows["place"].to_numpy()[held] - (np.cumsum(sizes) - sizes)[held]
+    found = rows.select(["doc", "text_id"]).take(pa.array(held))
+    return found.append_column("first", pa.array((first + shift).astype(np.int32))).append_column(
+        "last", pa.array((last + shift).astype(np.int32)))
+
+
+def subtree_repeats(parts: DataFrame, window: int) -> DataFrame:
+    """Repeats (doc, text_id, first, last) from one suffix tree per prefix."""
+    result = StructType([parts.schema["doc"], parts.schema["text_id"],
+                         StructField("first", IntegerType()), StructField("last", IntegerType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            groups = rows["prefix"].to_numpy()
+            whole = int(np.searchsorted(groups, groups[-1])) if len(groups) else 0
+            if whole:       # the last group may go on in the next batch
+                yield from repeats_of_groups(rows.slice(0, whole), window).to_batches()
+            rest = rows.slice(whole)
+        if rest is not None and rest.num_rows:
+            yield from repeats_of_groups(rest, window).to_batches()
+
+    return parts.select("prefix", "doc", "text_id", "place", "words").repartition("prefix").sortWithinPartitions(
+        "prefix").mapInArrow(run, result)
+
+
 def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text",
-                           window: int = 50, prefix: int = 10) -> DataFrame:
+                           window: int = 50, prefix: int = 10, crowded: int = CROWDED) -> DataFrame:
     """All documents with ``text_col`` cleaned, and n_words (before) and n_removed.
 
     A word goes if it lies in a run of ``window`` words that also starts in a
@@ -69,34 +151,45 @@ def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: s
     prefixes = stored(map_texts(rows.filter("doc IS NOT NULL"), "t", found, start_prefixes, ["doc", "text_id"])
                       .filter(F.size("prefixes") > 0), folder, "prefixes")
     by_prefix = prefixes.select("doc", "text_id", F.explode("prefixes").alias("prefix"))
-    shared = by_prefix.groupBy("prefix").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter(
-        "low < high").select("prefix")
-    growing = (by_prefix.join(shared, "prefix").groupBy("doc", "text_id")
-               .agg(F.collect_set("prefix").alias("shared_prefixes")))
-
-    def start_runs():
+    shared = by_prefix.groupBy("prefix").agg(
+        F.min("doc").alias("low"), F.max("doc").alias("high"), F.count(F.lit(1)).alias("texts")).filter(
+        "low < high").select("prefix", (F.col("texts") > crowded).alias("crowded"))
+    growing = by_prefix.join(shared, "prefix").groupBy("doc", "text_id").agg(
+        F.collect_set(F.when(~F.col("crowded"), F.col("prefix"))).alias("short"),
+        F.collect_set(F.when(F.col("crowded"), F.col("prefix"))).alias("long"))
+
+    def start_growing():
         def grow(texts):
-            places, runs, checks = [], [], []
+            columns = [[] for _ in range(6)]
             for t in texts:
                 words = words_of(t["t"])
-                wanted = np.array(t["shared_prefixes"], np.int64).view(np.uint64)
-                at = np.flatnonzero(np.isin(short_prefixes(words, window, prefix), wanted))
-                places.append(at.astype(np.int32))
-                runs.append(window_hashes(words, window)[at].view(np.int64))
-                checks.append((window_hashes(mix(words), window)[at] >> np.uint64(48)).astype(np.uint16).view(np.int16))
-            return [places, runs, checks]
+                prefixes = short_prefixes(words, window, prefix)
+                short, long = (np.array(t[k], np.int64).view(np.uint64) for k in ("short", "long"))
+                at = np.flatnonzero(np.isin(prefixes, long)) if len(long) else np.zeros(0, np.int64)
+                runs = checks = at
+                if len(at):
+                    runs = window_hashes(words, window)[at].view(np.int64)
+                    checks = (window_hashes(mix(words), window)[at] >> np.uint64(48)).astype(np.uint16).view(np.int16)
+                for column, value in zip(columns, (*stretches(words, prefixes, short, window), at, runs, checks)):
+                    column.append(value)
+            return columns
         return grow
 
-    placed = StructType([StructField("places", ArrayType(IntegerType())), StructField("runs", ArrayType(LongType())),
-                         StructField("checks", ArrayType(ShortType()))])
-    grown = rows.join(growing, ["doc", "text_id"]).select("doc", "text_id", F.struct("t", "shared_prefixes").alias("t"))
-    found_runs = stored(map_texts(grown, "t", placed, start_runs, ["doc", "text_id"]), folder, "runs")
-
-    runs = found_runs.select("doc", "text_id", F.inline(F.arrays_zip("places", "runs", "checks")))
-    first = stored(runs.groupBy("runs", "checks").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-                   .filter("first_doc < last_doc").drop("last_doc"), folder, "first")
-    repeats = stored(runs.join(first.hint("merge"), ["runs", "checks"]).filter("first_doc < doc")
-                     .groupBy("doc", "text_id").agg(F.collect_set("places").alias("repeats")), folder, "repeats")
+    grown = StructType([StructField(name, ArrayType(kind)) for name, kind in (
+        ("prefix", LongType()), ("place", IntegerType()), ("words", BinaryType()),
+        ("first", IntegerType()), ("run", LongType()), ("check", ShortType()))])
+    wanted = rows.join(growing, ["doc", "text_id"]).select("doc", "text_id", F.struct("t", "short", "long").alias("t"))
+    suffixes = stored(map_texts(wanted, "t", grown, start_growing, ["doc", "text_id"]), folder, "suffixes")
+
+    in_trees = subtree_repeats(
+        suffixes.select("doc", "text_id", F.inline(F.arrays_zip("prefix", "place", "words"))), window)
+    runs = suffixes.select("doc", "text_id", F.inline(F.arrays_zip("first", "run", "check")))
+    leaves = stored(runs.groupBy("run", "check").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+                    .filter("first_doc < last_doc").drop("last_doc"), folder, "leaves")
+    in_leaves = runs.join(leaves.hint("merge"), ["run", "check"]).filter("first_doc < doc").select(
+        "doc", "text_id", "first", F.col("first").alias("last"))
+    repeats = stored(in_trees.union(in_leaves).groupBy("doc", "text_id")
+                     .agg(F.collect_set(F.struct("first", "last")).alias("repeats")), folder, "repeats")
 
     def start_cleaning():
         def clean(texts):
@@ -104,9 +197,9 @@ def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: s
             for t in texts:
                 words = RAW_WORD.findall(t["t"] or "")
                 steps = np.zeros(len(words) + window, np.int64)
-                at = np.array(t["repeats"] or [], np.int64)
-                steps[at] += 1
-                steps[at + window] -= 1
+                at = np.array(t["first"] or [], np.int64)
+                np.add.at(steps, at, 1)
+                np.add.at(steps, np.array(t["last"] or [], np.int64) + window, -1)
                 gone = np.cumsum(steps)[:len(words)] > 0
                 kept = [w for w, g in zip(words, gone.tolist()) if not g] if len(at) else words
                 out.append((len(words), len(words) - len(kept), " ".join(kept)))
@@ -119,7 +212,7 @@ def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: s
     joined = docs.select(F.struct(*others).alias("document"), F.col(doc_col).alias("doc"),
                          F.col(text_col).alias("t")).join(
         known, (F.col("doc") == F.col("repeat_doc")) & (F.xxhash64("t") == F.col("repeat_text")), "left").select(
-        "document", F.struct("t", "repeats").alias("t"))
+        "document", F.struct("t", *[F.col("repeats")[edge].alias(edge) for edge in ("first", "last")]).alias("t"))
     return map_texts(joined, "t", CLEANED, start_cleaning, ["document"]).select(
         *[F.col("clean_text").alias(c) if c.lower() == text_col.lower() else F.col("document")[c].alias(c) for c in kept],
         "n_words", "n_removed")

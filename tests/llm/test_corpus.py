@@ -60,7 +60,8 @@ def test_lines_of_three_documents_stay_in_the_newest_only(docs, rows):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_repeated_passages_stay_in_the_first_document(docs, rows):
+@pytest.mark.parametrize("crowded", [1000, 5, 0])       # suffix trees, both forms, whole prefixes only
+def test_repeated_passages_stay_in_the_first_document(docs, rows, crowded):
     first = {}
     for i, text, *_ in rows:
         words = RAW.findall(text or "")
@@ -74,7 +75,7 @@ def test_repeated_passages_stay_in_the_first_document(docs, rows):
             if first[tuple(words[k:k + 50])] < i:
                 gone |= set(range(k, k + 50))
         want.append((i, len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
-    got = [(r.doc_id, r.n_removed, r.text) for r in drop_repeated_passages(docs).collect()]
+    got = [(r.doc_id, r.n_removed, r.text) for r in drop_repeated_passages(docs, crowded=crowded).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
