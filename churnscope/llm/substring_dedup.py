@@ -139,6 +139,7 @@ def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: s
 
     A word goes if it lies in a run of ``window`` words that also starts in a
     document with a smaller id; the cleaned text joins the others by spaces.
+    Short prefixes of more than ``crowded`` texts are lengthened; results stay the same.
     Columns named n_words, n_removed or clean_text are replaced.
     """
     folder = run_folder(docs.sparkSession, "substring_dedup")
