@@ -8,12 +8,16 @@ document alone are left out.  The tree's nodes at a depth of ``window`` words
 that hold several documents are the repeats, and those that touch or overlap
 make up the removed passages.
 
-A prefix that very many texts share is lengthened to the whole ``window``.  Its
-tree is then a single leaf, the smallest document, found by a partial
-aggregate; so a passage that a third of all documents hold fills no task.
+Equal stretches are one path of a tree, so only the smallest document of each
+enters it; the others repeat that document and lose the whole stretch.  Copies
+of a text, however many, thus add nothing to a tree.
 
-Words are compared by 32-bit hashes below a 64-bit hash of the ten-word run, and
-whole prefixes by 80 bits.
+A prefix with very many different stretches is lengthened to the whole
+``window``.  Its tree is then a single leaf, the smallest document, found by a
+partial aggregate; so a passage that a third of all documents hold fills no task.
+
+Words are compared by 32-bit hashes below a 64-bit hash of the ten-word run,
+stretches by 128 bits and whole prefixes by 80 bits.
 
 Defined results: NULL texts have no words; texts shorter than the window keep
 everything; documents without an id keep everything and do not count as
@@ -33,10 +37,10 @@ from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, Sho
                                StructType)
 
 from churnscope.llm.components import stored
-from churnscope.llm.texts import map_texts, mix, raw_word_hashes, window_hashes
+from churnscope.llm.texts import map_texts, mix, raw_word_hashes, span_hashes, window_hashes
 from churnscope.session import run_folder
 
-CROWDED = 1000      # texts that share a short prefix before it is lengthened to the whole window
+CROWDED = 1000      # different stretches of a short prefix before it is lengthened to the whole window
 RAW_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 CLEANED = StructType([
@@ -62,17 +66,12 @@ def words_of(text: str | None) -> np.ndarray:
     return raw_word_hashes((text or "").encode("utf-8", "replace"))
 
 
-def stretches(words: np.ndarray, prefixes: np.ndarray, wanted: np.ndarray, window: int) -> tuple[list, list, list]:
-    """Prefix, place and words of each stretch of neighbouring suffixes with the same wanted prefix."""
-    if not len(wanted):
-        return [], [], []
-    starts = np.flatnonzero(np.concatenate(([True], prefixes[1:] != prefixes[:-1])))
-    ends = np.append(starts[1:], len(prefixes))
-    kept = np.isin(prefixes[starts], wanted)
-    starts, ends = starts[kept], ends[kept]
-    short = (words >> np.uint64(32)).astype(np.uint32)
-    return (prefixes[starts].view(np.int64), starts.astype(np.int32),
-            [short[a:b + window - 1].tobytes() for a, b in zip(starts.tolist(), ends.tolist())])
+def stretches(words: np.ndarray, window: int, prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring suffixes with the same short prefix: prefix, hash of all words, first suffix and end of each."""
+    low = short_prefixes(words, window, prefix)
+    starts = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))[:len(low)]
+    ends = np.append(starts[1:], len(low))[:len(starts)]
+    return low[starts].view(np.int64), span_hashes(words, starts, ends + window - 1).view(np.int64), starts, ends
 
 
 def deep_nodes(words: np.ndarray, depth: int) -> np.ndarray:
@@ -139,57 +138,76 @@ def drop_repeated_passages(docs: DataFrame, doc_col: str = "doc_id", text_col: s
 
     A word goes if it lies in a run of ``window`` words that also starts in a
     document with a smaller id; the cleaned text joins the others by spaces.
-    Short prefixes of more than ``crowded`` texts are lengthened; results stay the same.
+    Short prefixes with more than ``crowded`` different stretches are lengthened; results stay the same.
     Columns named n_words, n_removed or clean_text are replaced.
     """
     folder = run_folder(docs.sparkSession, "substring_dedup")
     rows = docs.select(F.col(doc_col).alias("doc"), F.xxhash64(text_col).alias("text_id"), F.col(text_col).alias("t"))
 
-    def start_prefixes():
-        return lambda texts: [[np.unique(short_prefixes(words_of(t), window, prefix)).view(np.int64) for t in texts]]
-
-    found = StructType([StructField("prefixes", ArrayType(LongType()))])
-    prefixes = stored(map_texts(rows.filter("doc IS NOT NULL"), "t", found, start_prefixes, ["doc", "text_id"])
-                      .filter(F.size("prefixes") > 0), folder, "prefixes")
-    by_prefix = prefixes.select("doc", "text_id", F.explode("prefixes").alias("prefix"))
-    shared = by_prefix.groupBy("prefix").agg(
-        F.min("doc").alias("low"), F.max("doc").alias("high"), F.count(F.lit(1)).alias("texts")).filter(
-        "low < high").select("prefix", (F.col("texts") > crowded).alias("crowded"))
-    growing = by_prefix.join(shared, "prefix").groupBy("doc", "text_id").agg(
-        F.collect_set(F.when(~F.col("crowded"), F.col("prefix"))).alias("short"),
-        F.collect_set(F.when(F.col("crowded"), F.col("prefix"))).alias("long"))
+    def start_stretches():
+        def find(texts):
+            columns = [], []
+            for t in texts:
+                prefixes, contents, _, _ = stretches(words_of(t), window, prefix)
+                contents, at = np.unique(contents, return_index=True)
+                columns[0].append(prefixes[at])
+                columns[1].append(contents)
+            return columns
+        return find
+
+    found = StructType([StructField("prefix", ArrayType(LongType())), StructField("content", ArrayType(LongType()))])
+    every = stored(map_texts(rows.filter("doc IS NOT NULL"), "t", found, start_stretches, ["doc", "text_id"])
+                   .filter(F.size("prefix") > 0), folder, "stretches").select(
+        "doc", "text_id", F.inline(F.arrays_zip("prefix", "content")))
+    shared = every.groupBy("prefix").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high")
+    several = stored(every.join(shared.select("prefix"), "prefix"), folder, "shared-stretches")
+    paths = stored(several.groupBy("prefix", "content").agg(F.min("doc").alias("holder")), folder, "paths")
+    trees = paths.groupBy("prefix").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select(
+        "prefix", (F.col("size") > crowded).alias("crowded"))
+    copied = F.col("holder") < F.col("doc")
+    growing = several.join(paths.join(trees, "prefix", "left"), ["prefix", "content"]).filter(
+        copied | F.col("crowded").isNotNull()).groupBy("doc", "text_id").agg(
+        F.collect_set(F.when(copied, F.col("content"))).alias("copied"),
+        F.collect_set(F.when(~copied & ~F.col("crowded"), F.col("content"))).alias("short"),
+        F.collect_set(F.when(~copied & F.col("crowded"), F.col("content"))).alias("long"))
 
     def start_growing():
         def grow(texts):
-            columns = [[] for _ in range(6)]
+            columns = [[] for _ in range(8)]
             for t in texts:
                 words = words_of(t["t"])
-                prefixes = short_prefixes(words, window, prefix)
-                short, long = (np.array(t[k], np.int64).view(np.uint64) for k in ("short", "long"))
-                at = np.flatnonzero(np.isin(prefixes, long)) if len(long) else np.zeros(0, np.int64)
+                prefixes, contents, starts, ends = stretches(words, window, prefix)
+                copied, short, long = (np.isin(contents, np.array(t[k], np.int64)) for k in ("copied", "short", "long"))
+                halves = (words >> np.uint64(32)).astype(np.uint32)
+                parts = [halves[a:b + window - 1].tobytes() for a, b in zip(starts[short].tolist(), ends[short].tolist())]
+                at = np.flatnonzero(np.repeat(long, ends - starts))
                 runs = checks = at
                 if len(at):
                     runs = window_hashes(words, window)[at].view(np.int64)
                     checks = (window_hashes(mix(words), window)[at] >> np.uint64(48)).astype(np.uint16).view(np.int16)
-                for column, value in zip(columns, (*stretches(words, prefixes, short, window), at, runs, checks)):
+                for column, value in zip(columns, (prefixes[short], starts[short], parts, at, runs, checks,
+                                                   starts[copied], ends[copied] - 1)):
                     column.append(value)
             return columns
         return grow
 
     grown = StructType([StructField(name, ArrayType(kind)) for name, kind in (
         ("prefix", LongType()), ("place", IntegerType()), ("words", BinaryType()),
-        ("first", IntegerType()), ("run", LongType()), ("check", ShortType()))])
-    wanted = rows.join(growing, ["doc", "text_id"]).select("doc", "text_id", F.struct("t", "short", "long").alias("t"))
+        ("at", IntegerType()), ("run", LongType()), ("check", ShortType()),
+        ("first", IntegerType()), ("last", IntegerType()))])
+    wanted = rows.join(growing, ["doc", "text_id"]).select(
+        "doc", "text_id", F.struct("t", "copied", "short", "long").alias("t"))
     suffixes = stored(map_texts(wanted, "t", grown, start_growing, ["doc", "text_id"]), folder, "suffixes")
 
+    copies = suffixes.select("doc", "text_id", F.inline(F.arrays_zip("first", "last")))
     in_trees = subtree_repeats(
         suffixes.select("doc", "text_id", F.inline(F.arrays_zip("prefix", "place", "words"))), window)
-    runs = suffixes.select("doc", "text_id", F.inline(F.arrays_zip("first", "run", "check")))
+    runs = suffixes.select("doc", "text_id", F.inline(F.arrays_zip("at", "run", "check")))
     leaves = stored(runs.groupBy("run", "check").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
                     .filter("first_doc < last_doc").drop("last_doc"), folder, "leaves")
     in_leaves = runs.join(leaves.hint("merge"), ["run", "check"]).filter("first_doc < doc").select(
-        "doc", "text_id", "first", F.col("first").alias("last"))
-    repeats = stored(in_trees.union(in_leaves).groupBy("doc", "text_id")
+        "doc", "text_id", F.col("at").alias("first"), F.col("at").alias("last"))
+    repeats = stored(copies.union(in_trees).union(in_leaves).groupBy("doc", "text_id")
                      .agg(F.collect_set(F.struct("first", "last")).alias("repeats")), folder, "repeats")
 
     def start_cleaning():
