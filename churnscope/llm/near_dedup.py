@@ -241,15 +241,22 @@ def grouped_sets(docs: DataFrame, doc_col: str, text_col: str, similarity: float
     # What is left: buckets whose nodes still lie in several groups.
     members = stored(root_of(buckets.select("value", "size", "node"), "node", roots), folder, "members")
     # Of buckets with the same nodes, as similar texts share several, one is enough.
-    mixed = members.groupBy("value", "size").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.bit_xor(F.xxhash64("node")).alias("nodes")).filter(
-        "low != high").groupBy("size", "nodes").agg(F.min("value").alias("value")).select("value")
-    parts = F.ceil(F.col("size") / block).cast("int")
+    mixed = members.groupBy("value", "size", "root").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes")).groupBy("value", "size").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.bit_xor("nodes").alias("nodes"),
+        F.max(F.struct("n", "root")).alias("largest")).filter("low != high").groupBy("size", "nodes").agg(
+        F.min(F.struct("value", "largest")).alias("bucket")).select("bucket.*")
     unsettled = stored(members.join(mixed, "value"), folder, "unsettled")
     described = sets.select(F.col("text_id").alias("node"), "n_shingles", "signature", "sketch").join(
         small_ids(unsettled.select("node").distinct(), unsettled.count()), "node", "left_semi").dropDuplicates(["node"])
-    open_members = (unsettled.withColumn("part", F.pmod(F.xxhash64("node"), parts)).join(described, "node")
-                    .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # Members of a bucket's largest group need no comparison with each other: they
+    # fill the last parts, which meet only the parts of all other members.
+    inner = F.col("root") == F.col("largest.root")
+    others, inners = (F.ceil(n / block).cast("int") for n in (F.col("size") - F.col("largest.n"), F.col("largest.n")))
+    own_part = F.when(inner, others + F.pmod(F.xxhash64("node"), inners)).otherwise(F.pmod(F.xxhash64("node"), others))
+    met = F.sequence(F.lit(0), F.when(inner, others).otherwise(others + inners) - 1)
+    open_members = (unsettled.withColumns({"part": own_part, "met": met}).join(described, "node")
+                    .withColumn("other", F.explode("met")).filter("part != other")
                     .withColumns({"x": F.least("part", "other"), "y": F.greatest("part", "other")}))
     blocks = open_members.groupBy("value", "x", "y").agg(F.collect_list(
         F.struct("node", "root", "n_shingles", "signature", "sketch")).alias("members")).select("members")

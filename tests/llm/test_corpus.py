@@ -86,6 +86,28 @@ def test_near_copies_share_the_smallest_id(docs):
     assert all(got[i] == (i, True) for i in (*range(12), 42, 43, 44, 47))
 
 
+@pytest.mark.parametrize("block", [2000, 3])
+def test_groups_of_altered_texts_by_comparing_all_pairs(spark, block):
+    base, texts = [f"w{i}" for i in range(200)], {}
+    for i in range(90):         # a third are close to the first text, the others drift away from it
+        words = list(base)
+        for k in range(1 + i % 3 * (i // 12)):
+            words[(37 * i + 23 * k) % 200] = f"x{i}y{k}"
+        texts[i] = " ".join(words)
+    texts |= {90 + i: texts[9 * i] for i in range(10)}
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(196)} for i, t in texts.items()}
+    first = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            both = len(sets[i] & sets[j])
+            if 100 * both >= 75 * (len(sets[i]) + len(sets[j]) - both) and first[i] != first[j]:
+                low, high = sorted((first[i], first[j]))
+                first = {k: low if v == high else v for k, v in first.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert len(set(first.values())) > 5
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs, block=block).collect()} == first
+
+
 def test_one_row_of_each_group_stays(spark):
     near = " ".join(f"w{i}" for i in range(60))
     texts = [(7, near), (3, near + " end"), (3, near + " end"), (None, near), (None, "no id, no copy"),
