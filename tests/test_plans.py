@@ -1,6 +1,8 @@
 """Physical-plan checks: pruning and pushdown reach the scan, no cartesian products,
 and no Python evaluation over customer rows outside the model scoring."""
 
+import shutil
+
 import pytest
 
 from churnscope.operators import cohorts
@@ -51,8 +53,9 @@ def test_per_account_jobs_read_only_their_columns(spark, small_tables, name, abs
     assert schemas and all(absent not in s for s in schemas)
 
 
-def test_scoring_and_splitting_join_no_customers(spark, small_tables):
-    processed, _, bundle = jobs.fitted(spark, small_tables, "iforest", "forest")
+def test_scoring_and_splitting_join_no_customers(spark, small_tables, tmp_path):
+    shutil.copyfile(f"{small_tables}/accounts.parquet", tmp_path / "accounts.parquet")     # no model is fitted for it yet
+    processed, _, bundle = jobs.fitted(spark, str(tmp_path), "iforest", "forest")
     assert "Join" not in _plan(bundle.score(processed)) and bundle.logistic is None
     split = jobs.stratified_split_job(spark, small_tables)
     joins = [x for x in split._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x]

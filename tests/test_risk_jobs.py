@@ -151,7 +151,7 @@ def test_new_files_keep_earlier_updates_and_progress(spark, small_tables, tmp_pa
 
 
 def test_replaced_accounts_replace_the_processed_table(spark, small_tables, tmp_path):
-    shutil.copy(f"{small_tables}/accounts.parquet", tmp_path)
+    shutil.copyfile(f"{small_tables}/accounts.parquet", tmp_path / "accounts.parquet")
     jobs.customer_etl_job(spark, str(tmp_path))
     root = jobs.lasting_root(spark, str(tmp_path), "customer_etl")
     pq.write_table(pq.read_table(f"{small_tables}/accounts.parquet").slice(0, 50), tmp_path / "accounts.parquet")
